@@ -52,7 +52,7 @@ def net_movement(type_col: str | Column, quantity: str | Column) -> Column:
     )
 
 
-def _fold_one(text: str | None) -> str | None:
+def fold_label(text: str | None) -> str | None:
     if text is None:
         return None
     decomposed = unicodedata.normalize("NFD", text)
@@ -69,4 +69,4 @@ def fold_text(texts: pd.Series) -> pd.Series:
     one space.  Apply it to distinct labels (after a ``groupBy``), not to every
     row: it is an Arrow-batched Python step.
     """
-    return texts.map(_fold_one)
+    return texts.map(fold_label)
