@@ -112,10 +112,15 @@ def read_delimited(
     if check_long_rows:
         n_fields = len(schema.fields)
         # A short row also sets the corrupt column; only long rows are errors.
-        flagged = raw.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)
+        # Every column is referenced so the parser checks full rows (a pruned
+        # read leaves the corrupt column empty).
+        flagged = raw.select(F.struct(*[f.name for f in schema.fields]).alias("_row"), CORRUPT).where(
+            F.col(CORRUPT).isNotNull()
+        )
         long_rows = flagged.where(_field_count(F.col(CORRUPT), dialect) > n_fields)
-        if not long_rows.isEmpty():
-            sample = long_rows.first()[0]
+        found = long_rows.select("_row", CORRUPT).take(1)
+        if found:
+            sample = found[0][CORRUPT]
             raise MalformedRowsError(f"{path}: row with more than {n_fields} fields: {sample[:200]!r}")
     return raw.select(*[_typed(f.name, f.dataType, dialect).alias(f.name) for f in schema.fields])
 
