@@ -203,3 +203,53 @@ def run_audit_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     space = _space(spark, "audit_tables")
     full_refresh(spark, RefreshSettings(source_dir, space.warehouse, space.publish_target, space.load_date))
     return audit_tables(spark, space.warehouse, space.publish_target)
+
+
+# -- reference SQL (DuckDB dialect) ------------------------------------------
+
+
+def _stage_report_sql() -> str:
+    from supplymart.plans.staging import CLEANED_TABLES_SQL
+
+    def one(table: str, prepared: str, cols: list[str]) -> str:
+        any_null = " OR ".join(f"{c} IS NULL" for c in cols)
+        return (
+            f"SELECT '{table}' AS table_name, (SELECT COUNT(*) FROM {prepared}) AS rows_in, "
+            f"(SELECT COUNT(*) FROM {prepared} WHERE {any_null}) AS dropped_null, "
+            f"(SELECT COUNT(*) FROM {prepared}) - (SELECT COUNT(*) FROM {prepared} WHERE {any_null}) "
+            f"- (SELECT COUNT(*) FROM {table}) AS dropped_duplicate, (SELECT COUNT(*) FROM {table}) AS rows_out"
+        )
+
+    parts = [
+        one("dim_produit", "produit", [f.name for f in schemas.PRODUIT.fields]),
+        one("dim_entrepot", "entrepot", [f.name for f in schemas.ENTREPOT.fields]),
+        one("stg_commandes", "commande", [f.name for f in schemas.COMMANDE.fields]),
+        one("stg_livraison", "livraison_dates", [f.name for f in schemas.LIVRAISON.fields]),
+        one("stg_mouvements", "mouvement_dates", [f.name for f in schemas.MOUVEMENT.fields]),
+    ]
+    return f"WITH {CLEANED_TABLES_SQL} " + " UNION ALL ".join(parts)
+
+
+STAGE_TABLES_SQL = _stage_report_sql()
+
+
+def _count_sql(name: str) -> str:
+    from supplymart.plans import staging
+
+    if name in STAGED_TABLES:
+        return f"(SELECT COUNT(*) FROM ({getattr(staging, name.upper() + '_SQL')}))"
+    return f"(SELECT COUNT(*) FROM ({getattr(facts, name.upper() + '_SQL')}))"
+
+
+BUILD_FACTS_SQL = " UNION ALL ".join(f"SELECT '{n}' AS table_name, {_count_sql(n)} AS row_count" for n in FACT_TABLES)
+PUBLISH_MARTS_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, {_count_sql(n)} AS row_count" for n in PUBLISHED_TABLES
+)
+FULL_REFRESH_RUN_SQL = " UNION ALL ".join(
+    [f"SELECT '{n}' AS table_name, 'stored' AS destination, {_count_sql(n)} AS row_count" for n in STORED_TABLES]
+    + [f"SELECT '{n}', 'published', {_count_sql(n)}" for n in PUBLISHED_TABLES]
+)
+AUDIT_TABLES_SQL = " UNION ALL ".join(
+    [f"SELECT '{n}' AS table_name, 'stored' AS destination, true AS is_present, true AS has_rows" for n in STORED_TABLES]
+    + [f"SELECT '{n}', 'published', true, true" for n in PUBLISHED_TABLES]
+)
