@@ -38,11 +38,17 @@ def _weighted_pairs(
     staged: DataFrame,
     dim_p: DataFrame,
     dim_e: DataFrame,
-    pair_sums: dict[str, Column],
+    pair_sums: dict[str, Column] | None,
     lenient: bool = False,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
-    """Per (_pid, _eid) sums with ``_m`` = rows each staging row becomes after both joins."""
-    pairs = staged.groupBy("_pid", "_eid").agg(*[v.alias(k) for k, v in pair_sums.items()])
+    """Per (_pid, _eid) sums with ``_m`` = rows each staging row becomes after both joins.
+
+    ``pairs`` may hold the per-pair sums already (kept up to date by an
+    incremental load); otherwise they are aggregated from ``staged``.
+    """
+    if pairs is None:
+        pairs = staged.groupBy("_pid", "_eid").agg(*[v.alias(k) for k, v in pair_sums.items()])
     mp = key_multiplicity(dim_p, "id_produit", lenient, "_mp").withColumnRenamed("_dim_key", "_mp_key")
     me = key_multiplicity(dim_e, "id_entrepot", lenient, "_me").withColumnRenamed("_dim_key", "_me_key")
     weighted = (
@@ -180,13 +186,31 @@ def fact_livraison_lenient_labels(stg_livraison: DataFrame, dim_entrepot: DataFr
     return fact_livraison(stg_livraison, dim_entrepot, dim_produit, lenient=True)
 
 
-def fact_mouvement(stg_mouvements: DataFrame, dim_produit: DataFrame, dim_entrepot: DataFrame) -> DataFrame:
+def movement_pair_totals(stg_mouvements: DataFrame) -> DataFrame:
+    """Inbound and outbound units per (staging product id, staging warehouse id).
+
+    Pair totals add up across loads, so an incremental load can merge the
+    totals of its new rows into stored ones instead of re-reading all history.
+    """
+    return stg_mouvements.groupBy(F.col("id_produit").alias("_pid"), F.col("id_entrepot").alias("_eid")).agg(
+        F.sum(label_gate("type_mouvement", schemas.MOVE_INBOUND, F.col("quantite"))).cast("bigint").alias("_in"),
+        F.sum(label_gate("type_mouvement", schemas.MOVE_OUTBOUND, F.col("quantite"))).cast("bigint").alias("_out"),
+    )
+
+
+def fact_mouvement(
+    stg_mouvements: DataFrame,
+    dim_produit: DataFrame,
+    dim_entrepot: DataFrame,
+    pair_totals: DataFrame | None = None,
+) -> DataFrame:
     """Movement fact: inbound, outbound and closing theoretical stock.
 
     Per staging product id: inbound (``réception``) and outbound
     (``expédition``) units and their difference; per staging warehouse id: the
     same difference.  Totals span all dates over output rows; other movement
-    types add 0 but are output.
+    types add 0 but are output.  ``pair_totals`` (see
+    :func:`movement_pair_totals`) may be passed when already maintained.
     """
     s = stg_mouvements.select(
         "date_mouvement",
@@ -195,13 +219,8 @@ def fact_mouvement(stg_mouvements: DataFrame, dim_produit: DataFrame, dim_entrep
         "type_mouvement",
         "quantite",
     )
-    w = _weighted_pairs(
-        s, dim_produit, dim_entrepot,
-        {
-            "_in": F.sum(label_gate("type_mouvement", schemas.MOVE_INBOUND, F.col("quantite"))),
-            "_out": F.sum(label_gate("type_mouvement", schemas.MOVE_OUTBOUND, F.col("quantite"))),
-        },
-    )
+    pairs = pair_totals if pair_totals is not None else movement_pair_totals(stg_mouvements)
+    w = _weighted_pairs(s, dim_produit, dim_entrepot, None, pairs=pairs)
     per_product = w.groupBy("_pid").agg(
         F.sum(F.col("_in") * F.col("_m")).cast("bigint").alias("total_receptionne_par_produit"),
         F.sum(F.col("_out") * F.col("_m")).cast("bigint").alias("total_expedie_par_produit"),
