@@ -217,3 +217,7 @@ FROM stg_livraison GROUP BY 1, 2, 3, 4"""
 
 DELIVERY_ANOMALIES_QUARANTINE_SQL = f"""WITH {CLEANED_TABLES_SQL}
 SELECT *, 'Anomalies_livraisons' AS anomaly FROM stg_livraison WHERE quantite < 0"""
+
+STREAM_STATUS_COUNTS_SQL = f"""WITH {CLEANED_TABLES_SQL}
+SELECT statut_livraison, COUNT(*) AS deliveries, CAST(SUM(quantite) AS BIGINT) AS units
+FROM stg_livraison GROUP BY 1"""
