@@ -11,6 +11,21 @@ def source_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the cluster has cores.
+
+    A file written as one Parquet row group cannot be split, so all of its
+    rows would be parsed and cleaned by one task.  Such a scan is hashed on
+    all its columns across the cores (hashing needs no per-partition sort,
+    unlike round-robin, and puts equal rows together); a large input (many
+    files or row groups) is returned untouched, with no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *df.columns)
+
+
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw source table (``produit``, ``entrepot``, ``commande``,
     ``livraison`` or ``mouvement``), projected to its declared columns.
@@ -19,7 +34,8 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     schema = schemas.SOURCE_SCHEMAS[name]
     df = spark.read.parquet(source_path(folder, name))
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    typed = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread(typed)
 
 
 def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
