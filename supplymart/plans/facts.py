@@ -328,10 +328,17 @@ def _run_stored_fact(spark, source_dir: str, name: str) -> DataFrame:
     from supplymart.plans.pipeline import fact_plans, stage_source
     from supplymart.sources.tables import read_source
 
+    from supplymart.plans.pipeline import _concurrently
+
     space = new_job_space(spark, name)
-    for src in _SOURCES_OF[name]:
-        raw = read_source(spark, source_dir, src)
-        stage_source(space.warehouse, schemas.CLEANED_NAMES[src], raw, src, space.load_date)
+    _concurrently(
+        {
+            src: (lambda s=src: stage_source(space.warehouse, schemas.CLEANED_NAMES[s], read_source(spark, source_dir, s),
+                                             s, space.load_date))
+            for src in _SOURCES_OF[name]
+        },
+        workers=len(_SOURCES_OF[name]),
+    )
     space.warehouse.replace_rows(name, fact_plans(space.warehouse, only=name)[name])
     return space.warehouse.read(name)
 

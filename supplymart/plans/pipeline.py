@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -69,13 +70,34 @@ def stage_source(
     return CleaningCounts(int(seen.get["rows_in"]), int(seen.get["dropped_null"]), int(kept.get["rows_out"]))
 
 
+def _concurrently(tasks: dict[str, Callable[[], object]], workers: int) -> dict[str, object]:
+    """Runs independent Spark jobs from driver threads; the first error is raised."""
+    if workers <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def stage_tables(
-    spark: SparkSession, sources: Mapping[str, DataFrame], warehouse: Warehouse, load_date: dt.date
+    spark: SparkSession,
+    sources: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    load_date: dt.date,
+    workers: int = 5,
 ) -> DataFrame:
-    """Cleans the five sources into the five stored tables; one report row per table."""
+    """Cleans the five sources into the five stored tables; one report row per table.
+
+    The five loads are independent, so their jobs are submitted together
+    (``workers`` at a time) and share the cluster.
+    """
+    tasks = {
+        table_name: (lambda s=source_name, t=table_name: stage_source(warehouse, t, sources[s], s, load_date))
+        for source_name, table_name in schemas.CLEANED_NAMES.items()
+    }
+    results = _concurrently(tasks, workers)
     rows = []
-    for source_name, table_name in schemas.CLEANED_NAMES.items():
-        c = stage_source(warehouse, table_name, sources[source_name], source_name, load_date)
+    for table_name, c in results.items():
         rows.append((table_name, c.rows_in, c.dropped_null, c.dropped_duplicate, c.rows_out))
     return spark.createDataFrame(
         rows, "table_name string, rows_in bigint, dropped_null bigint, dropped_duplicate bigint, rows_out bigint"
@@ -93,13 +115,22 @@ def fact_plans(warehouse: Warehouse, only: str | None = None) -> dict[str, DataF
     return {name: build() for name, build in builders.items() if only in (None, name)}
 
 
-def build_facts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Builds the three facts from stored tables and replaces the stored facts."""
-    rows = []
-    for name, plan in fact_plans(warehouse).items():
-        count = Observation(f"rows_{name}")
-        warehouse.replace_rows(name, plan.observe(count, F.count(F.lit(1)).alias("n")))
-        rows.append((name, int(count.get["n"])))
+def _store_counted(warehouse: Warehouse, name: str, plan: DataFrame) -> int:
+    count = Observation(f"rows_{name}")
+    warehouse.replace_rows(name, plan.observe(count, F.count(F.lit(1)).alias("n")))
+    return int(count.get["n"])
+
+
+def build_facts(spark: SparkSession, warehouse: Warehouse, workers: int = 3) -> DataFrame:
+    """Builds the three facts from stored tables and replaces the stored facts.
+
+    The three builds are independent jobs and are submitted together.
+    """
+    plans = fact_plans(warehouse)
+    counts = _concurrently(
+        {name: (lambda n=name, p=plan: _store_counted(warehouse, n, p)) for name, plan in plans.items()}, workers
+    )
+    rows = [(name, counts[name]) for name in plans]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

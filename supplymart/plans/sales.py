@@ -14,7 +14,7 @@ from supplymart.operators.totals import scalar_totals
 from supplymart.plans.staging import CLEANED_TABLES_SQL, cleaned
 
 MONEY = "decimal(28,2)"
-TOP_K_BUCKETS = 64
+TOP_K_BUCKETS = 1024
 
 
 def _year_month(df: DataFrame, date_col: str, prefix: str) -> DataFrame:
