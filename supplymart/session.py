@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "supplymart", master: str | None = None, **conf: str) -> SparkSession:
@@ -26,6 +27,8 @@ def build_session(app_name: str = "supplymart", master: str | None = None, **con
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.ansi.enabled": "true",
         "spark.ui.enabled": "false",
+        # Streaming deduplication keeps every distinct row seen as state.
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
     defaults.update(conf)
     for key, value in defaults.items():
@@ -48,7 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not path:
             path = tempfile.mkdtemp(prefix="supplymart-")
             spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
