@@ -43,9 +43,12 @@ def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_source(spark, folder, name) for name in schemas.SOURCE_SCHEMAS}
 
 
-def sql_query(spark: SparkSession, query: str) -> DataFrame:
-    """Runs SQL text over the session's tables and views."""
-    return spark.sql(query)
+def sql_query(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
+    """Runs SQL text over the session's tables and the given DataFrames.
+
+    ``{name}`` in the text refers to the DataFrame passed as ``name``.
+    """
+    return spark.sql(query, **tables)
 
 
 def table_scan(spark: SparkSession, qualified_name: str) -> DataFrame:

@@ -65,3 +65,21 @@ def test_label_variants_fold_case_accents_and_spaces(spark):
         raw, "livraison", "statut_livraison", ("livré", "en retard", "en transit")).collect()}
     assert out == {"LIVRÉ ": "livré", "livre": "livré", "en  retard": "en retard", "Livré": "livré",
                    "annulé": None}
+
+
+OPERATOR_KEYS = [
+    "sql_query", "table_scan", "create_table_if_absent", "replace_table_rows", "publish_dataset", "drop_null_rows",
+    "drop_duplicate_rows", "stamp_load_date", "clean_table", "project_alias", "label_gate", "flag_anomalies",
+    "left_join_dimension", "left_join_cast_key", "star_join", "row_counts", "limit_probe", "global_count",
+    "global_sum", "global_status_counts", "partition_sum", "partition_conditional_sum", "stock_by_product",
+    "stock_by_warehouse", "month_name", "year_name", "upper_text", "lead_time_days", "parse_text_dates",
+    "cast_to_text",
+]
+
+
+@pytest.mark.parametrize("key", OPERATOR_KEYS)
+def test_operator_job_matches_reference_sql(spark, sf_small, key):
+    from supplymart.plans import operator_jobs
+
+    run = getattr(operator_jobs, f"run_{key}")
+    assert_same_rows(run(spark, sf_small), sf_small, getattr(operator_jobs, f"{key.upper()}_SQL"))
