@@ -182,6 +182,44 @@ def fifo_stock_age(stg: DataFrame) -> DataFrame:
     )
 
 
+def warehouse_monthly_flow(stg: DataFrame) -> DataFrame:
+    """Movements, inbound, outbound and net units per warehouse id and month."""
+    net = net_movement("type_mouvement", "quantite")
+    return stg.groupBy(
+        "id_entrepot", F.year("date_mouvement").alias("move_year"), F.month("date_mouvement").alias("move_month")
+    ).agg(
+        F.count(F.lit(1)).alias("movements"),
+        *[v.cast("bigint").alias(k) for k, v in _flows(stg).items()],
+        F.sum(net).cast("bigint").alias("net_units"),
+    )
+
+
+def stock_turnover_by_warehouse(stg: DataFrame) -> DataFrame:
+    """Outbound units of a month against the warehouse's average end-of-day stock.
+
+    Balances run over all history per warehouse id, day by day (one row per
+    day with movements after a per-day aggregate); the month's average is taken
+    over its days with movements.  Turnover is NULL when that average is not
+    positive.
+    """
+    outbound = label_gate("type_mouvement", schemas.MOVE_OUTBOUND, F.col("quantite"))
+    daily = stg.groupBy("id_entrepot", "date_mouvement").agg(
+        F.sum(net_movement("type_mouvement", "quantite")).cast("bigint").alias("net_change"),
+        F.sum(outbound).cast("bigint").alias("outbound"),
+    )
+    running = Window.partitionBy("id_entrepot").orderBy("date_mouvement").rowsBetween(Window.unboundedPreceding, 0)
+    balances = daily.withColumn("balance", F.sum("net_change").over(running))
+    monthly = balances.groupBy(
+        "id_entrepot", F.year("date_mouvement").alias("move_year"), F.month("date_mouvement").alias("move_month")
+    ).agg(
+        F.sum("outbound").cast("bigint").alias("outbound_units"),
+        F.avg("balance").cast("double").alias("avg_stock"),
+    )
+    return monthly.withColumn(
+        "turnover", F.when(F.col("avg_stock") > 0, F.col("outbound_units") / F.col("avg_stock"))
+    )
+
+
 # -- jobs ---------------------------------------------------------------------
 
 
@@ -233,6 +271,14 @@ def run_fifo_stock_age(spark: SparkSession, source_dir: str) -> DataFrame:
     return fifo_stock_age(_stg(spark, source_dir))
 
 
+def run_warehouse_monthly_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse_monthly_flow(_stg(spark, source_dir))
+
+
+def run_stock_turnover_by_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stock_turnover_by_warehouse(_stg(spark, source_dir))
+
+
 # -- reference SQL (DuckDB dialect) ------------------------------------------
 
 _IN = "CASE WHEN type_mouvement = 'réception' THEN quantite ELSE 0 END"
@@ -320,3 +366,17 @@ SELECT st.id_produit, st.id_entrepot, CAST(st.stock AS BIGINT) AS stock, o.d AS
        CAST(date_diff('day', o.d, r.r) AS INTEGER) AS age_days
 FROM st LEFT JOIN oldest o ON o.id_produit = st.id_produit AND o.id_entrepot = st.id_entrepot, r
 WHERE st.stock > 0"""
+
+WAREHOUSE_MONTHLY_FLOW_SQL = f"""WITH {CLEANED_TABLES_SQL}
+SELECT id_entrepot, CAST(year(date_mouvement) AS INT) AS move_year, CAST(month(date_mouvement) AS INT) AS move_month,
+       COUNT(*) AS movements, CAST(SUM({_IN}) AS BIGINT) AS inbound, CAST(SUM({_OUT}) AS BIGINT) AS outbound,
+       CAST(SUM({_NET}) AS BIGINT) AS net_units
+FROM stg_mouvements GROUP BY 1, 2, 3"""
+
+STOCK_TURNOVER_BY_WAREHOUSE_SQL = f"""WITH {CLEANED_TABLES_SQL},
+d AS (SELECT id_entrepot, date_mouvement, SUM({_NET}) AS net_change, SUM({_OUT}) AS outbound
+      FROM stg_mouvements GROUP BY 1, 2),
+b AS (SELECT *, SUM(net_change) OVER (PARTITION BY id_entrepot ORDER BY date_mouvement) AS balance FROM d),
+m AS (SELECT id_entrepot, CAST(year(date_mouvement) AS INT) AS move_year, CAST(month(date_mouvement) AS INT) AS move_month,
+             CAST(SUM(outbound) AS BIGINT) AS outbound_units, AVG(balance)::DOUBLE AS avg_stock FROM b GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN avg_stock > 0 THEN outbound_units / avg_stock END AS turnover FROM m"""

@@ -40,6 +40,8 @@ REPORTS = [
     (stock.run_monthly_movement_summary, stock.MONTHLY_MOVEMENT_SUMMARY_SQL),
     (stock.run_dormant_stock, stock.DORMANT_STOCK_SQL),
     (stock.run_fifo_stock_age, stock.FIFO_STOCK_AGE_SQL),
+    (stock.run_warehouse_monthly_flow, stock.WAREHOUSE_MONTHLY_FLOW_SQL),
+    (stock.run_stock_turnover_by_warehouse, stock.STOCK_TURNOVER_BY_WAREHOUSE_SQL),
     (quality.run_null_counts, quality.NULL_COUNTS_SQL),
     (quality.run_orphan_key_report, quality.ORPHAN_KEY_REPORT_SQL),
     (quality.run_repeated_dimension_keys, quality.REPEATED_DIMENSION_KEYS_SQL),
