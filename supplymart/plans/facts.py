@@ -324,22 +324,18 @@ _SOURCES_OF = {
 
 
 def _run_stored_fact(spark, source_dir: str, name: str) -> DataFrame:
+    """Builds one fact from the cleaned sources in a single plan and stores it."""
     from supplymart.plans.context import new_job_space
-    from supplymart.plans.pipeline import fact_plans, stage_source
-    from supplymart.sources.tables import read_source
-
-    from supplymart.plans.pipeline import _concurrently
+    from supplymart.plans.staging import cleaned
 
     space = new_job_space(spark, name)
-    _concurrently(
-        {
-            src: (lambda s=src: stage_source(space.warehouse, schemas.CLEANED_NAMES[s], read_source(spark, source_dir, s),
-                                             s, space.load_date))
-            for src in _SOURCES_OF[name]
-        },
-        workers=len(_SOURCES_OF[name]),
-    )
-    space.warehouse.replace_rows(name, fact_plans(space.warehouse, only=name)[name])
+    inputs = {src: cleaned(spark, source_dir, src, space.load_date) for src in _SOURCES_OF[name]}
+    builders = {
+        "fact_commandes": lambda: fact_commandes(inputs["commande"], inputs["produit"], inputs["entrepot"]),
+        "fact_livraison": lambda: fact_livraison(inputs["livraison"], inputs["entrepot"], inputs["produit"]),
+        "fact_mouvement": lambda: fact_mouvement(inputs["mouvement"], inputs["produit"], inputs["entrepot"]),
+    }
+    space.warehouse.replace_rows(name, builders[name]())
     return space.warehouse.read(name)
 
 

@@ -145,7 +145,10 @@ def publish_marts(
 
 def published_counts(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """Row counts of the published tables, read back from the target."""
-    rows = [(n, spark.read.format(fmt).load(target_path(target, n)).count()) for n in PUBLISHED_TABLES]
+    counts = _concurrently(
+        {n: (lambda n=n: spark.read.format(fmt).load(target_path(target, n)).count()) for n in PUBLISHED_TABLES}, 5
+    )
+    rows = [(n, counts[n]) for n in PUBLISHED_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -171,10 +174,17 @@ def full_refresh(spark: SparkSession, settings: RefreshSettings) -> DataFrame:
     return refresh_counts(spark, wh, settings.publish_target, settings.publish_format)
 
 
-def refresh_counts(spark: SparkSession, warehouse: Warehouse, target: str, fmt: str = "parquet") -> DataFrame:
-    """Rows each stored and published table holds."""
-    rows = [(n, "stored", warehouse.row_count(n)) for n in STORED_TABLES]
-    rows += [(n, "published", spark.read.format(fmt).load(target_path(target, n)).count()) for n in PUBLISHED_TABLES]
+def refresh_counts(
+    spark: SparkSession, warehouse: Warehouse, target: str, fmt: str = "parquet", workers: int = 8
+) -> DataFrame:
+    """Rows each stored and published table holds, read back (counts run concurrently)."""
+    tasks = {(n, "stored"): (lambda n=n: warehouse.row_count(n)) for n in STORED_TABLES}
+    tasks.update(
+        {(n, "published"): (lambda n=n: spark.read.format(fmt).load(target_path(target, n)).count())
+         for n in PUBLISHED_TABLES}
+    )
+    counts = _concurrently(tasks, workers)
+    rows = [(n, destination, counts[(n, destination)]) for n, destination in tasks]
     return spark.createDataFrame(rows, "table_name string, destination string, row_count bigint")
 
 
