@@ -71,8 +71,14 @@ def _keyed_side(totals: DataFrame, key: str, dim: DataFrame, dim_key: str, out_n
 
 
 def _attach(facts: DataFrame, side: DataFrame, key: str) -> DataFrame:
-    """Inner, null-safe join of fact rows to their key's side rows."""
-    return facts.join(side, facts[key].eqNullSafe(side[key + "_side"]), "inner").drop(key + "_side")
+    """Null-safe join of fact rows to their key's side rows.
+
+    Every fact key has side rows (the side is built from the facts' own keys),
+    so this equals an inner join.  Written as a left join so that only the
+    per-key side can ever be broadcast: the fact rows stay the streamed,
+    partitioned side (and a skewed key of theirs can be split).
+    """
+    return facts.join(side, facts[key].eqNullSafe(side[key + "_side"]), "left").drop(key + "_side")
 
 
 def fact_commandes(

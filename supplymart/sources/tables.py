@@ -30,12 +30,12 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw source table (``produit``, ``entrepot``, ``commande``,
     ``livraison`` or ``mouvement``), projected to its declared columns.
 
-    The Parquet scan prunes columns and pushes filters of later steps down.
+    The declared schema is given to the reader (no footer-sampling job); the
+    Parquet scan prunes columns and pushes filters of later steps down.
     """
     schema = schemas.SOURCE_SCHEMAS[name]
-    df = spark.read.parquet(source_path(folder, name))
-    typed = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    return spread(typed)
+    df = spark.read.schema(schema).parquet(source_path(folder, name))
+    return spread(df)
 
 
 def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
