@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplymart import schemas
 
@@ -23,7 +24,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *df.columns)
+    # The always-true, nondeterministic filter keeps later filters (such as the
+    # cleaning rule, which parses dates) from being pushed below the shuffle
+    # into the single scan task.
+    return df.repartition(target, *df.columns).where(F.spark_partition_id() >= 0)
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
