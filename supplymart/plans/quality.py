@@ -46,43 +46,54 @@ def near_key(c) -> F.Column:
     return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
-def orphan_keys(table_name: str, staged: DataFrame, key: str, dim_name: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """Rows and keys of one staging column that match no dimension id, and near misses.
+def orphan_key_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and keys of each staging key column that match no dimension id, and near misses.
 
-    Keys are counted first (one row per distinct key), so only the distinct
-    keys meet the dimension.
+    Each key column is first reduced to its distinct keys with their row
+    counts; the six key lists are stacked and meet the stacked dimension ids
+    in one join for exact matches and one for trimmed, upper-cased matches.
     """
-    per_key = staged.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    ids = dim.select(F.col(dim_key).alias("_id")).distinct()
-    near_ids = dim.select(F.col(dim_key).alias("_near_id")).distinct()
+    per_key = _union([
+        tables[t].groupBy(F.col(k).alias("_k")).agg(F.count(F.lit(1)).alias("_n")).select(
+            F.lit(t).alias("table_name"), F.lit(k).alias("key_column"), F.lit(d).alias("dimension"), "_k", "_n"
+        )
+        for t, k, d, _ in ORPHAN_KEYS
+    ])
+    dims = sorted({(d, dk) for _, _, d, dk in ORPHAN_KEYS})
+    ids = _union([
+        tables[d].select(F.lit(d).alias("_dim"), F.col(dk).alias("_id")) for d, dk in dims
+    ]).distinct()
+    exact = ids.select(F.col("_dim").alias("_x_dim"), F.col("_id").alias("_x_id"))
+    near = ids.select(F.col("_dim").alias("_n_dim"), F.col("_id").alias("_n_id"))
     flagged = (
-        per_key.join(ids, per_key["_k"] == ids["_id"], "left")
-        .join(near_ids, near_key(per_key["_k"]) == near_ids["_near_id"], "left")
-        .groupBy("_k", "_n")
-        .agg(F.max(F.col("_id").isNotNull()).alias("_exact"), F.max(F.col("_near_id").isNotNull()).alias("_near"))
+        per_key.join(exact, (per_key["dimension"] == exact["_x_dim"]) & (per_key["_k"] == exact["_x_id"]), "left")
+        .join(near, (per_key["dimension"] == near["_n_dim"]) & (near_key(per_key["_k"]) == near["_n_id"]), "left")
+        .groupBy("table_name", "key_column", "dimension", "_k", "_n")
+        .agg(F.max(F.col("_x_id").isNotNull()).alias("_exact"), F.max(F.col("_n_id").isNotNull()).alias("_near"))
     )
     unmatched = ~F.col("_exact")
-    return flagged.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+    counted = flagged.groupBy("table_name", "key_column", "dimension").agg(
+        F.sum("_n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(unmatched, F.col("_n"))), F.lit(0)).cast("bigint").alias("unmatched_rows"),
         F.count_if(unmatched).alias("unmatched_keys"),
         F.coalesce(F.sum(F.when(unmatched & F.col("_near"), F.col("_n"))), F.lit(0)).cast("bigint").alias(
             "near_miss_rows"
         ),
-    ).select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(key).alias("key_column"),
-        F.lit(dim_name).alias("dimension"),
-        "rows",
-        "unmatched_rows",
-        "unmatched_keys",
-        "near_miss_rows",
     )
-
-
-def orphan_key_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Orphan-key counts for every staging key column (see :data:`ORPHAN_KEYS`)."""
-    return _union([orphan_keys(t, tables[t], k, d, tables[d], dk) for t, k, d, dk in ORPHAN_KEYS])
+    # A staging table with no rows still gets its report rows.
+    columns = _union([
+        tables[t].sparkSession.range(1).select(
+            F.lit(t).alias("table_name"), F.lit(k).alias("key_column"), F.lit(d).alias("dimension")
+        )
+        for t, k, d, _ in ORPHAN_KEYS
+    ])
+    return columns.join(counted, ["table_name", "key_column", "dimension"], "left").select(
+        "table_name",
+        "key_column",
+        "dimension",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "unmatched_rows", "unmatched_keys",
+                                                                   "near_miss_rows")],
+    )
 
 
 def repeated_dimension_keys(dim_produit: DataFrame, dim_entrepot: DataFrame) -> DataFrame:

@@ -154,27 +154,30 @@ def fifo_stock_age(stg: DataFrame) -> DataFrame:
     """Age of remaining stock when the oldest units leave first.
 
     The oldest unit still held was received on the latest day from which the
-    receipts still reach the stock.  Receipts are summed per day, then summed
-    backwards from the latest day with one window per pair (one row per day).
+    receipts still reach the stock.  Movements are reduced to one row per
+    (pair, day); the pair's stock and the receipts summed backwards from its
+    last day are windows over that same partitioning, so one shuffle serves
+    both, and each window holds one row per day with movements.
     """
     latest = scalar_totals(stg, {"r": F.max("date_mouvement")})["r"]
-    stock = closing_stock_by_product_warehouse(stg).where(F.col("stock") > 0).select(*PAIR, "stock")
-    receipts = (
-        stg.where(F.col("type_mouvement") == F.lit(schemas.MOVE_INBOUND))
-        .groupBy(*PAIR, "date_mouvement")
-        .agg(F.sum("quantite").alias("received"))
+    daily = stg.groupBy(*PAIR, "date_mouvement").agg(
+        F.sum(label_gate("type_mouvement", schemas.MOVE_INBOUND, F.col("quantite"))).alias("received"),
+        F.sum(net_movement("type_mouvement", "quantite")).alias("net"),
     )
+    whole_pair = Window.partitionBy(*PAIR)
     backwards = Window.partitionBy(*PAIR).orderBy(F.col("date_mouvement").desc()).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    since = receipts.withColumn("received_since", F.sum("received").over(backwards))
-    covering = (
-        since.join(stock, PAIR, "inner")
-        .where(F.col("received_since") >= F.col("stock"))
-        .groupBy(*PAIR)
-        .agg(F.max("date_mouvement").alias("oldest_stock_date"))
+    marked = daily.withColumns(
+        {"stock": F.sum("net").over(whole_pair), "received_since": F.sum("received").over(backwards)}
+    )
+    covering = F.when(F.col("received_since") >= F.col("stock"), F.col("date_mouvement"))
+    per_pair = (
+        marked.groupBy(*PAIR)
+        .agg(F.max("stock").cast("bigint").alias("stock"), F.max(covering).alias("oldest_stock_date"))
+        .where(F.col("stock") > 0)
     )
-    return stock.join(covering, PAIR, "left").select(
+    return per_pair.select(
         *PAIR,
         "stock",
         "oldest_stock_date",
