@@ -20,8 +20,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     unlike round-robin, and puts equal rows together); a large input (many
     files or row groups) is returned untouched, with no extra shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the input as it is.
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target, *df.columns)
 
