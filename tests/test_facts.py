@@ -213,3 +213,20 @@ def test_fact_plans_have_no_global_window_or_python(spark, sf_small):
         assert "Window" not in text
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_empty_staging_gives_empty_facts_with_full_schema(spark):
+    from supplymart.plans.context import new_job_space
+
+    p, e = dims(spark)
+    empty_orders = orders(spark, [])
+    fact = facts.fact_commandes(empty_orders, p, e)
+    assert fact.columns == ["id_commande", "id_produit", "id_entrepot", "month_name", "year_name",
+                            "nombre_total_commandes", "ca", "quantite_vendu_par_produit"]
+    assert fact.count() == 0
+    assert facts.fact_livraison(deliveries(spark, []), e, p).count() == 0
+    assert facts.fact_mouvement(movements(spark, []), p, e).count() == 0
+    wh = new_job_space(spark, "empty_fact").warehouse
+    wh.replace_rows("fact_commandes", facts.fact_commandes(orders(spark, SAMPLE_ORDERS), p, e))
+    wh.replace_rows("fact_commandes", fact)
+    assert wh.exists("fact_commandes") and wh.row_count("fact_commandes") == 0
