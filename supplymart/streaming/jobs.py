@@ -8,8 +8,6 @@ writes the same values again, so the table stays exact.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -105,7 +103,3 @@ def daily_units_by_type(raw_movements: DataFrame, lateness_days: int = 3) -> Dat
             "units",
         )
     )
-
-
-def load_date_or_today(load_date: dt.date | None) -> dt.date:
-    return load_date or dt.date.today()
