@@ -7,14 +7,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from supplymart import schemas
 from supplymart.functions.dates import parse_day_first
 
 
+def complete_row(df: DataFrame) -> Column:
+    """True where no column is NULL (nor NaN, for floating-point columns).
+
+    Written as plain ``IS NOT NULL`` tests so the Parquet scan receives them
+    as pushed filters.
+    """
+    cond = F.lit(True)
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        ok = c.isNotNull()
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            ok = ok & ~F.isnan(c)
+        cond = cond & ok
+    return cond
+
+
 def drop_null_rows(df: DataFrame) -> DataFrame:
     """Drops every row with a NULL (or NaN) in any column."""
-    return df.na.drop(how="any")
+    return df.where(complete_row(df))
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
