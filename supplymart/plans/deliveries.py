@@ -116,6 +116,30 @@ def delivery_anomalies(stg: DataFrame) -> DataFrame:
     return stg.where(F.col("quantite") < 0).withColumn("anomaly", anomaly_flag("quantite"))
 
 
+SLA_DAYS = 7
+
+
+def delivery_sla_breaches(stg: DataFrame, sla_days: int = SLA_DAYS) -> DataFrame:
+    """Completed deliveries over the lead-time service level, per source warehouse and order month.
+
+    ``unlabelled_breaches`` counts deliveries over the level that are still
+    labelled delivered on time: the label and the dates disagree.
+    """
+    over = F.col("lead_days") > F.lit(sla_days)
+    return (
+        completed(stg)
+        .groupBy("entrepot_source", F.year("date_commande").alias("order_year"),
+                 F.month("date_commande").alias("order_month"))
+        .agg(
+            F.count(F.lit(1)).alias("completed"),
+            F.count_if(over).alias("over_sla"),
+            F.count_if(_late()).alias("labelled_late"),
+            F.count_if(over & ~_late()).alias("unlabelled_breaches"),
+        )
+        .withColumn("breach_rate", F.col("over_sla").cast("double") / F.col("completed"))
+    )
+
+
 # -- jobs ---------------------------------------------------------------------
 
 
@@ -155,6 +179,10 @@ def run_delivered_units_by_product_month(spark: SparkSession, source_dir: str) -
     return delivered_units_by_product_month(_stg(spark, source_dir))
 
 
+def run_delivery_sla_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery_sla_breaches(_stg(spark, source_dir))
+
+
 def run_delivery_anomalies_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores the negative-quantity deliveries in their own quarantine table."""
     from supplymart.plans.context import new_job_space
@@ -221,3 +249,11 @@ SELECT *, 'Anomalies_livraisons' AS anomaly FROM stg_livraison WHERE quantite <
 STREAM_STATUS_COUNTS_SQL = f"""WITH {CLEANED_TABLES_SQL}
 SELECT statut_livraison, COUNT(*) AS deliveries, CAST(SUM(quantite) AS BIGINT) AS units
 FROM stg_livraison GROUP BY 1"""
+
+DELIVERY_SLA_BREACHES_SQL = f"""WITH {CLEANED_TABLES_SQL}
+SELECT entrepot_source, CAST(year(date_commande) AS INT) AS order_year, CAST(month(date_commande) AS INT) AS order_month,
+       COUNT(*) AS completed, COUNT(*) FILTER (WHERE {_LEAD} > 7) AS over_sla,
+       COUNT(*) FILTER (WHERE statut_livraison = 'en retard') AS labelled_late,
+       COUNT(*) FILTER (WHERE {_LEAD} > 7 AND statut_livraison <> 'en retard') AS unlabelled_breaches,
+       (COUNT(*) FILTER (WHERE {_LEAD} > 7))::DOUBLE / COUNT(*) AS breach_rate
+FROM stg_livraison WHERE {_COMPLETED} GROUP BY 1, 2, 3"""
