@@ -230,3 +230,31 @@ def test_empty_staging_gives_empty_facts_with_full_schema(spark):
     wh.replace_rows("fact_commandes", facts.fact_commandes(orders(spark, SAMPLE_ORDERS), p, e))
     wh.replace_rows("fact_commandes", fact)
     assert wh.exists("fact_commandes") and wh.row_count("fact_commandes") == 0
+
+
+def test_facts_with_the_large_input_plan(spark, sf_small):
+    """Sort-merge joins with skew splitting, as when no side is small enough to broadcast."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        fact = facts.fact_mouvement(cleaned(spark, sf_small, "mouvement"), cleaned(spark, sf_small, "produit"),
+                                    cleaned(spark, sf_small, "entrepot"))
+        assert_same_rows(fact, sf_small, facts.FACT_MOUVEMENT_SQL)
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert "skew=true" in plan
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
