@@ -232,7 +232,18 @@ def test_empty_staging_gives_empty_facts_with_full_schema(spark):
     assert wh.exists("fact_commandes") and wh.row_count("fact_commandes") == 0
 
 
-def test_facts_with_the_large_input_plan(spark, sf_small):
+LARGE_INPUT_FACTS = [
+    ("fact_commandes", lambda s, d: facts.fact_commandes(
+        cleaned(s, d, "commande"), cleaned(s, d, "produit"), cleaned(s, d, "entrepot")), facts.FACT_COMMANDES_SQL),
+    ("fact_livraison", lambda s, d: facts.fact_livraison(
+        cleaned(s, d, "livraison"), cleaned(s, d, "entrepot"), cleaned(s, d, "produit")), facts.FACT_LIVRAISON_SQL),
+    ("fact_mouvement", lambda s, d: facts.fact_mouvement(
+        cleaned(s, d, "mouvement"), cleaned(s, d, "produit"), cleaned(s, d, "entrepot")), facts.FACT_MOUVEMENT_SQL),
+]
+
+
+@pytest.mark.parametrize("name, build, sql", LARGE_INPUT_FACTS, ids=[n for n, _, _ in LARGE_INPUT_FACTS])
+def test_facts_with_the_large_input_plan(spark, sf_small, name, build, sql):
     """Sort-merge joins with skew splitting, as when no side is small enough to broadcast."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -246,12 +257,13 @@ def test_facts_with_the_large_input_plan(spark, sf_small):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        fact = facts.fact_mouvement(cleaned(spark, sf_small, "mouvement"), cleaned(spark, sf_small, "produit"),
-                                    cleaned(spark, sf_small, "entrepot"))
-        assert_same_rows(fact, sf_small, facts.FACT_MOUVEMENT_SQL)
+        fact = build(spark, sf_small)
+        assert_same_rows(fact, sf_small, sql)
         plan = fact._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
-        assert "skew=true" in plan
+        if name == "fact_mouvement":
+            # The hot product's movement rows are split across tasks.
+            assert "skew=true" in plan
     finally:
         for k, v in previous.items():
             if v is None:
