@@ -74,3 +74,27 @@ def assert_same_rows(df, sf_dir: str, sql: str):
     diff_extra = Counter(got) - Counter(expected)
     diff_missing = Counter(expected) - Counter(got)
     assert not diff_extra and not diff_missing, (list(diff_extra.items())[:3], list(diff_missing.items())[:3])
+
+
+LARGE_INPUT_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@pytest.fixture
+def large_input_plan(spark):
+    """Session settings under which joins plan as for large inputs: no broadcast, skew splitting."""
+    previous = {k: spark.conf.get(k, None) for k in LARGE_INPUT_SETTINGS}
+    for k, v in LARGE_INPUT_SETTINGS.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in previous.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)

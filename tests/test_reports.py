@@ -86,3 +86,20 @@ def test_operator_job_matches_reference_sql(spark, sf_small, key):
 
     run = getattr(operator_jobs, f"run_{key}")
     assert_same_rows(run(spark, sf_small), sf_small, getattr(operator_jobs, f"{key.upper()}_SQL"))
+
+
+JOINED_REPORTS = [
+    (sales.run_revenue_by_category_month, sales.REVENUE_BY_CATEGORY_MONTH_SQL),
+    (sales.run_sales_of_unavailable_products, sales.SALES_OF_UNAVAILABLE_PRODUCTS_SQL),
+    (sales.run_revenue_trailing_12_months, sales.REVENUE_TRAILING_12_MONTHS_SQL),
+    (stock.run_warehouse_capacity_use, stock.WAREHOUSE_CAPACITY_USE_SQL),
+    (stock.run_fifo_stock_age, stock.FIFO_STOCK_AGE_SQL),
+    (quality.run_orphan_key_report, quality.ORPHAN_KEY_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("run, sql", JOINED_REPORTS, ids=[r.__name__.removeprefix("run_") for r, _ in JOINED_REPORTS])
+def test_joined_reports_with_the_large_input_plan(spark, sf_small, large_input_plan, run, sql):
+    df = run(spark, sf_small)
+    assert_same_rows(df, sf_small, sql)
+    assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
