@@ -243,30 +243,12 @@ LARGE_INPUT_FACTS = [
 
 
 @pytest.mark.parametrize("name, build, sql", LARGE_INPUT_FACTS, ids=[n for n, _, _ in LARGE_INPUT_FACTS])
-def test_facts_with_the_large_input_plan(spark, sf_small, name, build, sql):
+def test_facts_with_the_large_input_plan(spark, sf_small, large_input_plan, name, build, sql):
     """Sort-merge joins with skew splitting, as when no side is small enough to broadcast."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    previous = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        fact = build(spark, sf_small)
-        assert_same_rows(fact, sf_small, sql)
-        plan = fact._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
-        if name == "fact_mouvement":
-            # The hot product's movement rows are split across tasks.
-            assert "skew=true" in plan
-    finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    fact = build(spark, sf_small)
+    assert_same_rows(fact, sf_small, sql)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    if name == "fact_mouvement":
+        # The hot product's movement rows are split across tasks.
+        assert "skew=true" in plan
