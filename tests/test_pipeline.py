@@ -61,3 +61,13 @@ def test_standalone_sql_text_equals_the_fact(spark, sf_small):
     cols, expected = duck_rows(sf_small, STANDALONE_FACT_COMMANDES_SQL)
     assert got.columns == cols and cols[-1] == "quantite_vendu_par_roduit"
     assert Counter(spark_rows(got)) == Counter(expected)
+
+
+def test_command_line_refresh(spark, sf_small, tmp_path, capsys):
+    from supplymart.__main__ import main
+
+    main(["refresh", "--source-dir", sf_small, "--database", "cli_test", "--location", str(tmp_path / "db"),
+          "--publish-target", str(tmp_path / "published"), "--load-date", "2026-01-01"])
+    printed = capsys.readouterr().out
+    assert "fact_commandes" in printed and "published" in printed
+    assert spark.table("cli_test.stg_commandes").select("date_chargement").distinct().first()[0] == dt.date(2026, 1, 1)
