@@ -77,3 +77,14 @@ def test_load_folder_reads_each_dialect(spark, tmp_path):
               for r in csv.source_row_counts(spark, csv.load_sources(spark, str(tmp_path))).collect()}
     assert counts == {"produit": (1, 6), "entrepot": (1, 6), "commande": (1, 6), "livraison": (1, 9),
                       "mouvement": (1, 5)}
+
+
+def test_spread_only_touches_scans_with_too_few_partitions(spark, tmp_path):
+    from supplymart.sources.tables import spread
+
+    one = spark.range(100).coalesce(1)
+    spread_one = spread(one, min_partitions=4)
+    assert spread_one.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in spread_one.collect()) == list(range(100))
+    many = spark.range(100).repartition(6)
+    assert spread(many, min_partitions=4) is many
