@@ -11,9 +11,10 @@ documents hold are compared, exactly: each task builds the suffix array of its
 distinct passages, ordered by the first 50 bytes, in which equal strings are
 neighbours.
 
-Within a batch of documents, all but the first holder of an anchor or passage
-are settled at once.  So a passage that a third of all documents hold sends
-one row for each batch, not one for each document, to the task that owns it.
+Documents that equal an earlier one are settled first, by digest.  Within a
+batch of the others, all but the first holder of an anchor or passage are
+settled at once.  So a passage that a third of all documents hold sends one row
+for each batch, not one for each document, to the task that owns it.
 
 Defined results: a null text has no bytes; texts under 50 bytes stay whole; a
 row without an id keeps its text.  An id stands for one text: rows that repeat
@@ -82,13 +83,14 @@ def first_holder(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def anchor_rows(batches: Iterator[pa.RecordBatch], n_slots: int) -> Iterator[pa.RecordBatch]:
-    """Packed ``(anchor, doc, start, count)`` entries by slot; ``settled`` ones are known to be shared."""
+    """Packed ``(anchor, doc, start)`` entries by slot; ``settled`` ones are known to be shared."""
     for batch in batches:
         found = []
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            anchor, start, count = anchors((text.as_py() or "").encode("utf-8", "surrogatepass"))
-            found.append((anchor.view(np.int64), np.full(len(anchor), doc), start, count))
-        entries = np.array([np.concatenate(c) for c in zip(*found)], dtype=np.int64).reshape(4, -1)
+            if doc is not None and text.is_valid:
+                anchor, start, _ = anchors(text.as_py().encode("utf-8", "surrogatepass"))
+                found.append((anchor.view(np.int64), np.full(len(anchor), doc), start))
+        entries = np.array([np.concatenate(c) for c in zip(*found)], dtype=np.int64).reshape(3, -1)
         first, several = first_holder(entries[0], entries[1])
         slots, settled, packed = [], [], []
         for known, part in ((False, entries[:, entries[1] == first]), (True, entries[:, several])):
@@ -105,15 +107,15 @@ def anchor_rows(batches: Iterator[pa.RecordBatch], n_slots: int) -> Iterator[pa.
 
 
 def shared_anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(doc_id, start, count, anchor)`` of the entries whose anchor several documents hold."""
-    open_entries, names = [], ["anchor", "doc_id", "start", "count"]
+    """``(doc_id, start)`` of the entries whose anchor several documents hold."""
+    open_entries, names = [], ["doc_id", "start"]
     for batch in batches:
         settled, values = batch.column("settled").to_pylist(), batch.column("entries").to_pylist()
         open_entries += [v for v, known in zip(values, settled) if not known]
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, unpack([v for v, known in zip(values, settled) if known], 4))), names=names)
-    entries = unpack(open_entries, 4)
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, unpack([v for v, known in zip(values, settled) if known], 3)[1:])), names=names)
+    entries = unpack(open_entries, 3)
     entries = entries[:, first_holder(entries[0], entries[1])[1]]
-    yield pa.RecordBatch.from_arrays(list(map(pa.array, entries)), names=names)
+    yield pa.RecordBatch.from_arrays(list(map(pa.array, entries[1:])), names=names)
 
 
 def passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,13 +127,15 @@ def passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not marks.is_valid or not len(marks):
                 continue
             data = text.as_py().encode("utf-8", "surrogatepass")
-            anchor, start, count = (f.to_numpy(zero_copy_only=False) for f in marks.values.flatten())
-            for a, s, stop in {*zip(anchor.tolist(), start.tolist(), (start + count + WINDOW - 1).tolist())}:
+            anchor, start, count = anchors(data)
+            marked = np.isin(start, marks.values.to_numpy(zero_copy_only=False))
+            stops = start + count + WINDOW - 1
+            for a, s, stop in zip(anchor[marked].view(np.int64).tolist(), start[marked].tolist(), stops[marked].tolist()):
                 passage = data[s:stop]
                 found.append((a, doc, s, stop, passage))
                 if first.setdefault(passage, doc) > doc:
                     first[passage] = doc
-        rows = [(a if first[p] == doc else s ^ doc, doc, s, stop, p if first[p] == doc else None) for a, doc, s, stop, p in found]
+        rows = [(a, doc, s, None, p) if first[p] == doc else (s ^ doc, doc, s, stop, None) for a, doc, s, stop, p in found]
         columns = zip(*rows) if rows else [[]] * 5
         types = [pa.int64()] * 4 + [pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", "doc_id", "start", "stop", "passage"])
@@ -208,21 +212,32 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
     return np.array(merged, dtype=np.int64).reshape(-1, 2)
 
 
+def whole_copies(texts: DataFrame) -> DataFrame:
+    """``(doc_id, n_bytes)`` of the documents that equal one with a smaller id, and so repeat it throughout."""
+    digests = texts.select("doc_id", F.md5("text").alias("digest"), F.octet_length("text").cast("long").alias("n_bytes")).where(
+        f"doc_id is not null and n_bytes >= {WINDOW}"
+    )
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    return digests.join(firsts, "digest").where("doc_id > first_id").select("doc_id", "n_bytes")
+
+
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, text, spans)``: each document with the byte spans that earlier documents hold."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     n_slots = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = texts.where("doc_id is not null").mapInArrow(
+    copies = whole_copies(texts)
+    entries = texts.join(copies, "doc_id", "left_anti").mapInArrow(
         lambda batches: anchor_rows(batches, n_slots), "slot long, settled boolean, entries binary"
     )
     marks = (
-        entries.repartition("slot").mapInArrow(shared_anchor_rows, "anchor long, doc_id long, start long, count long")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("marks"))
+        entries.repartition("slot").mapInArrow(shared_anchor_rows, "doc_id long, start long")
+        .groupBy("doc_id").agg(F.collect_list("start").alias("marks"))
     )
-    # Both joins keep all texts, so that Spark deals the texts out once and uses them twice.
+    # All joins keep the texts as they are on their side, so that Spark deals them out once for all.
     passages = texts.join(marks, "doc_id", "left").mapInArrow(passage_rows, "anchor long, doc_id long, start long, stop long, passage binary")
     spans = (
         passages.repartition("anchor").mapInArrow(span_rows, "doc_id long, start long, stop long")
+        .union(copies.select("doc_id", F.lit(0), "n_bytes"))
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     )
     return texts.join(spans, "doc_id", "left")
