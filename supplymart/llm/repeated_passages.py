@@ -83,7 +83,7 @@ def first_holder(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def anchor_rows(batches: Iterator[pa.RecordBatch], n_slots: int) -> Iterator[pa.RecordBatch]:
-    """Packed ``(anchor, doc, start)`` entries by slot; ``settled`` ones are known to be shared."""
+    """Packed ``(anchor, doc, start)`` entries by slot; ``settled`` ones are known to be shared and go anywhere."""
     for batch in batches:
         found = []
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -94,7 +94,7 @@ def anchor_rows(batches: Iterator[pa.RecordBatch], n_slots: int) -> Iterator[pa.
         first, several = first_holder(entries[0], entries[1])
         slots, settled, packed = [], [], []
         for known, part in ((False, entries[:, entries[1] == first]), (True, entries[:, several])):
-            slot = (part[1] if known else part[0]) % n_slots
+            slot = part[0] % n_slots if not known else np.full(part.shape[1], part[:2].sum() % n_slots)
             order = np.lexsort((part[0], slot))
             part, slot = part[:, order], slot[order]
             cuts = np.flatnonzero(np.concatenate(([True], slot[1:] != slot[:-1], [True]))) if len(slot) else []
@@ -224,7 +224,7 @@ def whole_copies(texts: DataFrame) -> DataFrame:
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, text, spans)``: each document with the byte spans that earlier documents hold."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    n_slots = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slots = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = whole_copies(texts)
     entries = texts.join(copies, "doc_id", "left_anti").mapInArrow(
         lambda batches: anchor_rows(batches, n_slots), "slot long, settled boolean, entries binary"
