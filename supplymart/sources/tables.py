@@ -11,26 +11,6 @@ def source_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spreads a scan that yields fewer partitions than the cluster has cores.
-
-    A file written as one Parquet row group cannot be split, so all of its
-    rows would be parsed and cleaned by one task.  Such a scan is hashed on
-    all its columns across the cores (hashing needs no per-partition sort,
-    unlike round-robin, and puts equal rows together); a large input (many
-    files or row groups) is returned untouched, with no extra shuffle.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read the input as it is.
-        return df
-    if partitions >= target:
-        return df
-    return df.repartition(target, *df.columns)
-
-
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw source table (``produit``, ``entrepot``, ``commande``,
     ``livraison`` or ``mouvement``), projected to its declared columns.
@@ -38,9 +18,7 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     The declared schema is given to the reader (no footer-sampling job); the
     Parquet scan prunes columns and pushes filters of later steps down.
     """
-    schema = schemas.SOURCE_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(source_path(folder, name))
-    return spread(df)
+    return spark.read.schema(schemas.SOURCE_SCHEMAS[name]).parquet(source_path(folder, name))
 
 
 def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -79,12 +79,9 @@ def test_load_folder_reads_each_dialect(spark, tmp_path):
                       "mouvement": (1, 5)}
 
 
-def test_spread_only_touches_scans_with_too_few_partitions(spark, tmp_path):
-    from supplymart.sources.tables import spread
-
-    one = spark.range(100).coalesce(1)
-    spread_one = spread(one, min_partitions=4)
-    assert spread_one.rdd.getNumPartitions() == 4
-    assert sorted(r.id for r in spread_one.collect()) == list(range(100))
-    many = spark.range(100).repartition(6)
-    assert spread(many, min_partitions=4) is many
+def test_scan_keeps_row_order_and_reads_only_what_is_asked(spark, sf_small):
+    from supplymart.sources.tables import read_source
+
+    names = read_source(spark, sf_small, "produit").select("id_produit")
+    assert "Exchange" not in names._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<id_produit:string>" in names._jdf.queryExecution().executedPlan().toString()
