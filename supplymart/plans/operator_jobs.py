@@ -53,15 +53,14 @@ def run_table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_create_table_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Creates ``dim_entrepot`` from the cleaned frame's types, leaves it alone on a
-    second call, and lists the stored definition."""
+    """Creates ``dim_entrepot`` from the cleaned frame's types and loads it; a second
+    creation with fewer columns leaves the table and its rows alone."""
     space = _space(spark, "create_table")
     dim = cleaned(spark, source_dir, "entrepot", space.load_date)
     space.warehouse.create_table_if_absent("dim_entrepot", dim)
+    space.warehouse.append_rows("dim_entrepot", dim)
     space.warehouse.create_table_if_absent("dim_entrepot", dim.select("id_entrepot"))
-    stored = space.warehouse.read("dim_entrepot")
-    rows = [(f.name, f.dataType.simpleString()) for f in stored.schema.fields]
-    return spark.createDataFrame(rows, "column_name string, data_type string")
+    return space.warehouse.read("dim_entrepot")
 
 
 def run_replace_table_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -301,9 +300,7 @@ def _day_first(col: str) -> str:
 
 SQL_QUERY_SQL = f"{_W} " + ORDER_LINES_PER_WAREHOUSE_SQL_TEXT.replace("{stg_commandes}", "stg_commandes")
 TABLE_SCAN_SQL = f"{_W} SELECT * FROM stg_commandes"
-CREATE_TABLE_IF_ABSENT_SQL = """SELECT * FROM (VALUES ('id_entrepot', 'string'), ('nom_entrepot', 'string'),
-  ('ville', 'string'), ('pays', 'string'), ('capacite_max', 'bigint'), ('date_ouverture', 'date'),
-  ('date_chargement', 'date')) t(column_name, data_type)"""
+CREATE_TABLE_IF_ABSENT_SQL = f"{_W} SELECT * FROM dim_entrepot"
 REPLACE_TABLE_ROWS_SQL = f"{_W} SELECT * FROM dim_entrepot"
 PUBLISH_DATASET_SQL = f"""{_W}
 SELECT 'dim_produit' AS table_name, COUNT(*) AS row_count FROM dim_produit UNION ALL

@@ -20,7 +20,7 @@ from supplymart.operators.checks import table_presence
 from supplymart.operators.cleaning import CleaningCounts, any_null, clean_table, prepare_source
 from supplymart.plans import facts
 from supplymart.sinks.publish import publish_dataset, target_path
-from supplymart.sinks.warehouse import Warehouse
+from supplymart.sinks.warehouse import Warehouse, WrittenRows
 
 STAGED_TABLES = ("dim_produit", "dim_entrepot", "stg_commandes", "stg_livraison", "stg_mouvements")
 FACT_TABLES = ("fact_mouvement", "fact_livraison", "fact_commandes")
@@ -29,6 +29,10 @@ STORED_TABLES = STAGED_TABLES + FACT_TABLES
 PUBLISHED_TABLES = ("fact_mouvement", "fact_livraison", "fact_commandes", "dim_produit", "dim_entrepot")
 
 
+class TableLoadError(RuntimeError):
+    """A table could not be built; it and all tables after it keep their rows."""
+
+
 class MissingSettingError(ValueError):
     """A required setting of the refresh is missing."""
 
@@ -59,6 +63,15 @@ def stage_source(
 
     Counts come from observed metrics of the write itself: no second scan.
     """
+    written, counts = write_source(warehouse, table_name, raw, source_name, load_date)
+    warehouse.publish_rows(written)
+    return counts
+
+
+def write_source(
+    warehouse: Warehouse, table_name: str, raw: DataFrame, source_name: str, load_date: dt.date
+) -> tuple[WrittenRows, CleaningCounts]:
+    """Like :func:`stage_source`, but readers keep the current rows until the written ones are published."""
     prepared = prepare_source(raw, source_name)
     seen = Observation(f"in_{table_name}")
     kept = Observation(f"out_{table_name}")
@@ -66,8 +79,8 @@ def stage_source(
         seen, F.count(F.lit(1)).alias("rows_in"), F.count_if(any_null(prepared)).alias("dropped_null")
     )
     out = clean_table(observed, load_date).observe(kept, F.count(F.lit(1)).alias("rows_out"))
-    warehouse.replace_rows(table_name, out)
-    return CleaningCounts(int(seen.get["rows_in"]), int(seen.get["dropped_null"]), int(kept.get["rows_out"]))
+    written = warehouse.write_rows(table_name, out)
+    return written, CleaningCounts(int(seen.get["rows_in"]), int(seen.get["dropped_null"]), int(kept.get["rows_out"]))
 
 
 def _concurrently(tasks: dict[str, Callable[[], object]], workers: int) -> dict[str, object]:
@@ -79,6 +92,28 @@ def _concurrently(tasks: dict[str, Callable[[], object]], workers: int) -> dict[
         return {name: f.result() for name, f in futures.items()}
 
 
+def replace_in_order(
+    warehouse: Warehouse, writes: dict[str, Callable[[], tuple[WrittenRows, object]]], workers: int
+) -> dict[str, object]:
+    """Writes tables side by side, then publishes them one by one; returns what each write reports.
+
+    The first table that fails stops the rest: it is named in the error, and no
+    table after it is replaced.
+    """
+    reports = {}
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        futures = {name: pool.submit(write) for name, write in writes.items()}
+        for name, future in futures.items():
+            try:
+                written, reports[name] = future.result()
+                warehouse.publish_rows(written)
+            except Exception as error:
+                for later in futures.values():
+                    later.cancel()
+                raise TableLoadError(f"{name} could not be loaded; it and the tables after it keep their rows") from error
+    return reports
+
+
 def stage_tables(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
@@ -89,13 +124,13 @@ def stage_tables(
     """Cleans the five sources into the five stored tables; one report row per table.
 
     The five loads are independent, so their jobs are submitted together
-    (``workers`` at a time) and share the cluster.
+    (``workers`` at a time) and share the cluster; see :func:`replace_in_order`.
     """
     tasks = {
-        table_name: (lambda s=source_name, t=table_name: stage_source(warehouse, t, sources[s], s, load_date))
+        table_name: (lambda s=source_name, t=table_name: write_source(warehouse, t, sources[s], s, load_date))
         for source_name, table_name in schemas.CLEANED_NAMES.items()
     }
-    results = _concurrently(tasks, workers)
+    results = replace_in_order(warehouse, tasks, workers)
     rows = []
     for table_name, c in results.items():
         rows.append((table_name, c.rows_in, c.dropped_null, c.dropped_duplicate, c.rows_out))
@@ -115,20 +150,21 @@ def fact_plans(warehouse: Warehouse, only: str | None = None) -> dict[str, DataF
     return {name: build() for name, build in builders.items() if only in (None, name)}
 
 
-def _store_counted(warehouse: Warehouse, name: str, plan: DataFrame) -> int:
+def _write_counted(warehouse: Warehouse, name: str, plan: DataFrame) -> tuple[WrittenRows, int]:
     count = Observation(f"rows_{name}")
-    warehouse.replace_rows(name, plan.observe(count, F.count(F.lit(1)).alias("n")))
-    return int(count.get["n"])
+    written = warehouse.write_rows(name, plan.observe(count, F.count(F.lit(1)).alias("n")))
+    return written, int(count.get["n"])
 
 
 def build_facts(spark: SparkSession, warehouse: Warehouse, workers: int = 3) -> DataFrame:
     """Builds the three facts from stored tables and replaces the stored facts.
 
-    The three builds are independent jobs and are submitted together.
+    The three builds are independent jobs and are submitted together; see
+    :func:`replace_in_order`.
     """
     plans = fact_plans(warehouse)
-    counts = _concurrently(
-        {name: (lambda n=name, p=plan: _store_counted(warehouse, n, p)) for name, plan in plans.items()}, workers
+    counts = replace_in_order(
+        warehouse, {name: (lambda n=name, p=plan: _write_counted(warehouse, n, p)) for name, plan in plans.items()}, workers
     )
     rows = [(name, counts[name]) for name in plans]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

@@ -122,7 +122,7 @@ def warehouse_capacity_use(stg: DataFrame, dim_entrepot: DataFrame) -> DataFrame
         "ville",
         "capacite_max",
         s.alias("stock"),
-        (s.cast("double") / F.col("capacite_max").cast("double")).alias("utilisation"),
+        F.try_divide(s.cast("double"), F.col("capacite_max").cast("double")).alias("utilisation"),
         (s > F.col("capacite_max")).alias("over_capacity"),
     )
 

@@ -10,12 +10,26 @@ since the new version never overwrites the folder being read.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Versions of a table kept by the run that wrote them: the current one and the one before.
+KEPT_VERSIONS = 2
+
+
+@dataclass(frozen=True)
+class WrittenRows:
+    """The next rows of a table, written but not yet seen by readers."""
+
+    name: str
+    schema: T.StructType
+    path: str
+
+
 class SchemaDriftError(ValueError):
     """A load carries columns the stored table does not define."""
 
@@ -38,7 +52,7 @@ class Warehouse:
         clause = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)}{clause}")
         self.location = location or self._database_location()
-        self._made_here: dict[str, str] = {}
+        self._made_here: dict[str, list[str]] = {}
 
     def _database_location(self) -> str:
         row = self.spark.sql(f"DESCRIBE DATABASE {_quote(self.database)}").where(
@@ -82,7 +96,7 @@ class Warehouse:
     def _register(self, name: str, schema: T.StructType, path: str) -> None:
         cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({cols}) USING {self.fmt} LOCATION '{path}'")
-        self._made_here[name.lower()] = path
+        self._made_here[name.lower()] = [path]
 
     def aligned_to(self, name: str, df: DataFrame) -> DataFrame:
         """The frame's columns matched by name to the stored definition.
@@ -111,21 +125,28 @@ class Warehouse:
 
         Columns match by name.  The swap to the new rows is one catalog change.
         """
-        if not self.exists(name):
-            path = self._new_version(name, df)
-            self._register(name, df.schema, path)
-            return
-        aligned = self.aligned_to(name, df)
-        path = self._new_version(name, aligned)
-        self._swap(name, path)
+        self.publish_rows(self.write_rows(name, df))
+
+    def write_rows(self, name: str, df: DataFrame) -> WrittenRows:
+        """Writes a table's next rows beside the current ones, which readers still see."""
+        rows = self.aligned_to(name, df) if self.exists(name) else df
+        return WrittenRows(name, rows.schema, self._new_version(name, rows))
+
+    def publish_rows(self, written: WrittenRows) -> None:
+        """Makes written rows the table's content, in one catalog change."""
+        if self.exists(written.name):
+            self._swap(written.name, written.path)
+        else:
+            self._register(written.name, written.schema, written.path)
 
     def _swap(self, name: str, path: str) -> None:
-        previous = self._made_here.get(name.lower())
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
-        self._made_here[name.lower()] = path
-        if previous:
-            self._remove_own_version(previous)
+        made = self._made_here.setdefault(name.lower(), [])
+        made.append(path)
+        # The version before this one stays for readers that still scan it.
+        while len(made) > KEPT_VERSIONS:
+            self._remove_own_version(made.pop(0))
 
     def _remove_own_version(self, path: str) -> None:
         """Deletes a version folder this object wrote earlier in the same run."""

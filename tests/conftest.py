@@ -1,14 +1,8 @@
-import decimal
-import math
 import os
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-SOURCE_TABLES = ("produit", "entrepot", "commande", "livraison", "mouvement")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -45,37 +39,6 @@ def sf_medium(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-def norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 2)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    return v
-
-
-def duck_rows(sf_dir: str, sql: str):
-    con = duckdb.connect()
-    for t in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
-    rel = con.sql(sql)
-    return rel.columns, [tuple(norm(x) for x in r) for r in rel.fetchall()]
-
-
-def spark_rows(df):
-    return [tuple(norm(x) for x in r) for r in df.collect()]
-
-
-def assert_same_rows(df, sf_dir: str, sql: str):
-    cols, expected = duck_rows(sf_dir, sql)
-    assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
-    got = spark_rows(df)
-    diff_extra = Counter(got) - Counter(expected)
-    diff_missing = Counter(expected) - Counter(got)
-    assert not diff_extra and not diff_missing, (list(diff_extra.items())[:3], list(diff_missing.items())[:3])
-
-
 LARGE_INPUT_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",

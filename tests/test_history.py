@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from supplymart.plans import facts, history
 from supplymart.plans.context import new_job_space
 from supplymart.plans.pipeline import stage_source

@@ -1,10 +1,11 @@
 import datetime as dt
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
+from row_checks import duck_rows, spark_rows
 
-from collections import Counter
-
-from conftest import duck_rows, spark_rows
+from supplymart import schemas
 from supplymart.plans import pipeline
 from supplymart.plans.context import new_job_space
 from supplymart.plans.standalone import STANDALONE_FACT_COMMANDES_SQL, standalone_fact_commandes
@@ -71,3 +72,19 @@ def test_command_line_refresh(spark, sf_small, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert "fact_commandes" in printed and "published" in printed
     assert spark.table("cli_test.stg_commandes").select("date_chargement").distinct().first()[0] == dt.date(2026, 1, 1)
+
+
+def test_refresh_stops_at_the_first_failed_table(spark, sf_small):
+    from supplymart.sources.tables import read_sources
+
+    space = new_job_space(spark, "failed_load", dt.date(2026, 1, 1))
+    sources = read_sources(spark, sf_small)
+    pipeline.stage_tables(spark, sources, space.warehouse, space.load_date)
+    broken = {**sources, "commande": sources["commande"].withColumn("quantite", F.raise_error(F.lit("unreadable")).cast("long"))}
+    later = space.load_date + dt.timedelta(days=1)
+    with pytest.raises(pipeline.TableLoadError, match="stg_commandes"):
+        pipeline.stage_tables(spark, broken, space.warehouse, later)
+    names = list(schemas.CLEANED_NAMES.values())
+    stamped = {n: space.warehouse.read(n).select("date_chargement").first()[0] for n in names}
+    failed = names.index("stg_commandes")
+    assert stamped == {n: later if i < failed else space.load_date for i, n in enumerate(names)}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from supplymart.plans import deliveries, quality, sales, staging, stock
 
 REPORTS = [
