@@ -250,69 +250,69 @@ def fact_mouvement(
     )
 
 
-# Reference SQL (DuckDB dialect) of the facts, written with plain windows over
-# the joined rows, to check the pre-aggregated plans above independently.
-FACT_COMMANDES_SQL = f"""WITH {CLEANED_TABLES_SQL}
-SELECT s.id_commande, p.id_produit, e.id_entrepot,
-       upper(strftime(s.date_commande, '%B')) AS month_name,
-       strftime(s.date_commande, '%Y') AS year_name,
-       COUNT(*) OVER () AS nombre_total_commandes,
-       CAST(SUM(s.prix_total) OVER () AS DECIMAL(28,2)) AS ca,
-       CAST(SUM(s.quantite) OVER (PARTITION BY s.id_produit) AS BIGINT) AS quantite_vendu_par_produit
-FROM stg_commandes s
-LEFT JOIN dim_entrepot e ON e.id_entrepot = s.id_entrepot
-LEFT JOIN dim_produit p ON p.id_produit = s.id_produit"""
-
-FACT_COMMANDES_FRENCH_MONTHS_SQL = f"""WITH {CLEANED_TABLES_SQL}
-SELECT s.id_commande, p.id_produit, e.id_entrepot,
-       list_extract(['JANVIER', 'FÉVRIER', 'MARS', 'AVRIL', 'MAI', 'JUIN', 'JUILLET', 'AOÛT',
-                     'SEPTEMBRE', 'OCTOBRE', 'NOVEMBRE', 'DÉCEMBRE'], month(s.date_commande)) AS month_name,
-       strftime(s.date_commande, '%Y') AS year_name,
-       COUNT(*) OVER () AS nombre_total_commandes,
-       CAST(SUM(s.prix_total) OVER () AS DECIMAL(28,2)) AS ca,
-       CAST(SUM(s.quantite) OVER (PARTITION BY s.id_produit) AS BIGINT) AS quantite_vendu_par_produit
-FROM stg_commandes s
-LEFT JOIN dim_entrepot e ON e.id_entrepot = s.id_entrepot
-LEFT JOIN dim_produit p ON p.id_produit = s.id_produit"""
-
-
-def _fact_livraison_sql(key, status) -> str:
-    return f"""WITH {CLEANED_TABLES_SQL}
-SELECT e.id_entrepot, p.id_produit, s.id_client,
-       CAST(SUM(CASE WHEN {status('s.statut_livraison', 'livré')} THEN 1 ELSE 0 END) OVER () AS BIGINT)
-         AS nbre_commandes_livre,
-       CAST(SUM(CASE WHEN {status('s.statut_livraison', 'en retard')} THEN 1 ELSE 0 END) OVER () AS BIGINT)
-         AS nbre_commandes_en_retard,
-       CAST(SUM(CASE WHEN {status('s.statut_livraison', 'en transit')} THEN 1 ELSE 0 END) OVER () AS BIGINT)
-         AS nbre_commandes_en_transit,
-       CAST(SUM(s.quantite) OVER () AS BIGINT) AS quantite_livre,
-       CASE WHEN s.quantite < 0 THEN 'Anomalies_livraisons' ELSE 'Pas anomalie' END AS anomalies_livraisons,
-       CAST(date_diff('day', s.date_commande, s.date_livraison) AS INTEGER) AS delai_livraison
-FROM stg_livraison s
-LEFT JOIN dim_entrepot e ON {key('e.id_entrepot')} = {key('s.entrepot_source')}
-LEFT JOIN dim_produit p ON {key('p.id_produit')} = {key('s.id_produit')}"""
-
-
-FACT_LIVRAISON_SQL = _fact_livraison_sql(lambda c: c, lambda c, v: f"{c} = '{v}'")
-FACT_LIVRAISON_LENIENT_LABELS_SQL = _fact_livraison_sql(
-    lambda c: f"lower(rtrim({c}, ' '))", lambda c, v: f"lower(rtrim({c}, ' ')) = '{v}'"
+# Reference SQL (DuckDB dialect) of the facts: dimension rows are counted per key,
+# staging rows are weighted by those counts, and grouped totals are joined back.
+def _matched_sql(staging: str, warehouse_key: str = "id_entrepot", text=lambda column: column) -> str:
+    """``matched``: staging rows with their dimension ids, and how many equal fact rows each makes."""
+    return f"""{CLEANED_TABLES_SQL},
+product_ids AS (SELECT id_produit AS known_product, count(*)::INTEGER AS n_products FROM dim_produit GROUP BY ALL),
+warehouse_ids AS (SELECT id_entrepot AS known_warehouse, count(*)::INTEGER AS n_warehouses FROM dim_entrepot GROUP BY ALL),
+matched AS (
+  SELECT {staging}.*, known_product, known_warehouse, coalesce(n_products, 1) * coalesce(n_warehouses, 1) AS times
+  FROM {staging}
+  LEFT JOIN product_ids ON {text('known_product')} = {text(f'{staging}.id_produit')}
+  LEFT JOIN warehouse_ids ON {text('known_warehouse')} = {text(f'{staging}.{warehouse_key}')}
+)"""
+
+
+def _order_fact_sql(month_name: str) -> str:
+    return f"""WITH {_matched_sql('stg_commandes')},
+everything AS (SELECT sum(times)::BIGINT AS n_lines, sum(prix_total * times)::DECIMAL(28,2) AS revenue FROM matched),
+sold AS (SELECT id_produit, sum(quantite * times)::BIGINT AS units FROM matched GROUP BY id_produit)
+SELECT id_commande, known_product AS id_produit, known_warehouse AS id_entrepot, {month_name} AS month_name,
+       year(date_commande)::VARCHAR AS year_name, n_lines AS nombre_total_commandes, revenue AS ca,
+       units AS quantite_vendu_par_produit
+FROM matched JOIN sold USING (id_produit), everything, unnest(range(times))"""
+
+
+FACT_COMMANDES_SQL = _order_fact_sql("upper(monthname(date_commande))")
+FACT_COMMANDES_FRENCH_MONTHS_SQL = _order_fact_sql(
+    "['JANVIER', 'FÉVRIER', 'MARS', 'AVRIL', 'MAI', 'JUIN', 'JUILLET', 'AOÛT', "
+    "'SEPTEMBRE', 'OCTOBRE', 'NOVEMBRE', 'DÉCEMBRE'][month(date_commande)]"
 )
 
-FACT_MOUVEMENT_SQL = f"""WITH {CLEANED_TABLES_SQL}
-SELECT s.date_mouvement, p.id_produit, e.id_entrepot,
-  CAST(SUM(CASE WHEN s.type_mouvement = 'réception' THEN s.quantite ELSE 0 END)
-       OVER (PARTITION BY s.id_produit) AS BIGINT) AS total_receptionne_par_produit,
-  CAST(SUM(CASE WHEN s.type_mouvement = 'expédition' THEN s.quantite ELSE 0 END)
-       OVER (PARTITION BY s.id_produit) AS BIGINT) AS total_expedie_par_produit,
-  CAST(SUM(CASE WHEN s.type_mouvement = 'réception' THEN s.quantite ELSE 0 END) OVER (PARTITION BY s.id_produit)
-     - SUM(CASE WHEN s.type_mouvement = 'expédition' THEN s.quantite ELSE 0 END) OVER (PARTITION BY s.id_produit)
-       AS BIGINT) AS stock_theorique_par_produit,
-  CAST(SUM(CASE WHEN s.type_mouvement = 'réception' THEN s.quantite ELSE 0 END) OVER (PARTITION BY s.id_entrepot)
-     - SUM(CASE WHEN s.type_mouvement = 'expédition' THEN s.quantite ELSE 0 END) OVER (PARTITION BY s.id_entrepot)
-       AS BIGINT) AS stock_theorique_par_entrepot
-FROM stg_mouvements s
-LEFT JOIN dim_produit p ON s.id_produit = p.id_produit
-LEFT JOIN dim_entrepot e ON s.id_entrepot = e.id_entrepot"""
+
+def _delivery_fact_sql(text=lambda column: column) -> str:
+    return f"""WITH {_matched_sql('stg_livraison', 'entrepot_source', text)},
+everything AS (
+  SELECT coalesce(sum(times) FILTER ({text('statut_livraison')} = 'livré'), 0)::BIGINT AS delivered,
+         coalesce(sum(times) FILTER ({text('statut_livraison')} = 'en retard'), 0)::BIGINT AS late,
+         coalesce(sum(times) FILTER ({text('statut_livraison')} = 'en transit'), 0)::BIGINT AS moving,
+         sum(quantite * times)::BIGINT AS units
+  FROM matched
+)
+SELECT known_warehouse AS id_entrepot, known_product AS id_produit, id_client, delivered AS nbre_commandes_livre,
+       late AS nbre_commandes_en_retard, moving AS nbre_commandes_en_transit, units AS quantite_livre,
+       if(quantite < 0, 'Anomalies_livraisons', 'Pas anomalie') AS anomalies_livraisons,
+       (date_livraison - date_commande)::INTEGER AS delai_livraison
+FROM matched, everything, unnest(range(times))"""
+
+
+FACT_LIVRAISON_SQL = _delivery_fact_sql()
+FACT_LIVRAISON_LENIENT_LABELS_SQL = _delivery_fact_sql(lambda column: f"lower(rtrim({column}, ' '))")
+
+FACT_MOUVEMENT_SQL = f"""WITH {_matched_sql('stg_mouvements')},
+flows AS (
+  SELECT id_produit, id_entrepot, quantite * times * (type_mouvement = 'réception')::INTEGER AS received,
+         quantite * times * (type_mouvement = 'expédition')::INTEGER AS sent
+  FROM matched
+),
+products AS (SELECT id_produit, sum(received)::BIGINT AS received, sum(sent)::BIGINT AS sent FROM flows GROUP BY id_produit),
+warehouses AS (SELECT id_entrepot, sum(received - sent)::BIGINT AS stock FROM flows GROUP BY id_entrepot)
+SELECT date_mouvement, known_product AS id_produit, known_warehouse AS id_entrepot,
+       received AS total_receptionne_par_produit, sent AS total_expedie_par_produit,
+       received - sent AS stock_theorique_par_produit, stock AS stock_theorique_par_entrepot
+FROM matched JOIN products USING (id_produit) JOIN warehouses USING (id_entrepot), unnest(range(times))"""
 
 
 def _inputs(spark, source_dir: str, *sources: str) -> list[DataFrame]:

@@ -9,10 +9,9 @@ LOAD = dt.date(2026, 1, 1)
 
 
 def test_cleaning_keeps_complete_distinct_rows(spark):
-    df = spark.createDataFrame([(1.0, 1.0), (None, None), (None, None), (1.0, 1.0), (1.0, 2.0)], "col1 double, col2 double")
-    out = clean_table(df, LOAD)
-    rows = sorted((r.col1, r.col2, r.date_chargement) for r in out.collect())
-    assert rows == [(1.0, 1.0, LOAD), (1.0, 2.0, LOAD)]
+    rows = [("thé", 4), ("riz", None), ("thé", 4), (None, 4), ("riz", 0), ("thé", 5), ("thé", 4)]
+    out = clean_table(spark.createDataFrame(rows, "name string, boxes int"), LOAD)
+    assert sorted(map(tuple, out.collect())) == [("riz", 0, LOAD), ("thé", 4, LOAD), ("thé", 5, LOAD)]
 
 
 def test_cleaning_drops_nan_and_defaults_to_today(spark):

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from supplymart.operators.cleaning import clean_table
 from supplymart.operators.totals import partition_sum_grouped, partition_sum_window
 from supplymart.plans import facts, staging
@@ -36,27 +36,23 @@ def orders(spark, rows):
 
 
 MARCH = dt.date(2024, 3, 10)
+WINTER = dt.date(2023, 11, 30), dt.date(2023, 12, 1)
 SAMPLE_ORDERS = [
-    ("C1001", "P001", "E01", 10, Decimal("199.90"), MARCH),
-    ("C1002", "P003", "E02", 5, Decimal("225.00"), MARCH),
-    ("C1003", "P002", "E01", 8, Decimal("99.92"), MARCH),
-    ("C1004", "P004", "E03", 15, Decimal("131.25"), MARCH),
-    ("C1005", "P005", "E04", 12, Decimal("275.88"), MARCH),
+    ("C9", "P002", "E04", 1, Decimal("20.00"), WINTER[0]),
+    ("C9", "P005", "E04", 6, Decimal("33.30"), WINTER[0]),
+    ("C4", "P002", "E02", 7, Decimal("140.00"), WINTER[1]),
 ]
 
 
 def test_order_fact_on_sample(spark):
     p, e = dims(spark)
     out = facts.fact_commandes(orders(spark, SAMPLE_ORDERS), p, e).collect()
-    assert len(out) == 5
-    assert {(r.month_name, r.year_name, r.nombre_total_commandes, r.ca) for r in out} == {
-        ("MARCH", "2024", 5, Decimal("931.95"))
-    }
-    assert {r.id_commande: r.quantite_vendu_par_produit for r in out} == {
-        "C1001": 10, "C1002": 5, "C1003": 8, "C1004": 15, "C1005": 12
-    }
-    french = facts.fact_commandes_french_months(orders(spark, SAMPLE_ORDERS), p, e).first()
-    assert french.month_name == "MARS"
+    assert sorted((r.id_commande, r.id_produit, r.month_name, r.quantite_vendu_par_produit) for r in out) == [
+        ("C4", "P002", "DECEMBER", 8), ("C9", "P002", "NOVEMBER", 8), ("C9", "P005", "NOVEMBER", 6)
+    ]
+    assert {(r.year_name, r.nombre_total_commandes, r.ca) for r in out} == {("2023", 3, Decimal("193.30"))}
+    french = facts.fact_commandes_french_months(orders(spark, SAMPLE_ORDERS), p, e).collect()
+    assert {r.month_name for r in french} == {"NOVEMBRE", "DÉCEMBRE"}
 
 
 def test_order_fact_unknown_and_repeated_keys(spark):
@@ -88,22 +84,18 @@ def deliveries(spark, rows):
     return staging.stg_livraison(spark.createDataFrame(rows, DELIVERY_SCHEMA), LOAD)
 
 
-SAMPLE_DELIVERIES = [
-    (5001, "C001", "P001", "01/01/2024", "02/01/2024", "05/01/2024", 3, "livré", "E01"),
-    (5002, "C002", "P002", "02/01/2024", "03/01/2024", "08/01/2024", 2, "livré", "E02"),
-    (5003, "C001", "P003", "05/01/2024", "05/01/2024", "06/01/2024", 4, "en retard", "E01"),
-    (5004, "C003", "P004", "07/01/2024", "09/01/2024", "12/01/2024", 2, "en transit", "E03"),
-]
-
-
 def test_delivery_fact_on_sample(spark):
+    rows = [
+        (81, "C7", "P003", "28/2/2024", "29/2/2024", "1/3/2024", 12, "en retard", "E04"),
+        (82, "C7", "P003", "3/3/2024", "3/3/2024", "3/3/2024", 1, "livré", "E04"),
+        (83, "C8", "P005", "31/12/2023", "2/1/2024", "10/1/2024", 7, "en transit", "E02"),
+    ]
     p, e = dims(spark)
-    out = facts.fact_livraison(deliveries(spark, SAMPLE_DELIVERIES), e, p).collect()
-    assert len(out) == 4
+    out = facts.fact_livraison(deliveries(spark, rows), e, p).collect()
     assert {(r.nbre_commandes_livre, r.nbre_commandes_en_retard, r.nbre_commandes_en_transit, r.quantite_livre,
-             r.anomalies_livraisons) for r in out} == {(2, 1, 1, 11, "Pas anomalie")}
+             r.anomalies_livraisons) for r in out} == {(1, 1, 1, 20, "Pas anomalie")}
     assert sorted((r.id_entrepot, r.id_produit, r.id_client, r.delai_livraison) for r in out) == [
-        ("E01", "P001", "C001", 4), ("E01", "P003", "C001", 1), ("E02", "P002", "C002", 6), ("E03", "P004", "C003", 5)
+        ("E02", "P005", "C8", 10), ("E04", "P003", "C7", 0), ("E04", "P003", "C7", 2)
     ]
 
 
@@ -128,34 +120,23 @@ def test_delivery_fact_anomalies_labels_and_equal_rows(spark):
     assert sorted(str(r.id_entrepot) for r in lenient) == ["E01"] * 5
 
 
-SAMPLE_MOVEMENTS = [
-    ("P001", "E01", "réception", 100, "02/01/2024"),
-    ("P001", "E01", "expédition", 60, "03/01/2024"),
-    ("P001", "E01", "stockage", 40, "06/01/2024"),
-    ("P002", "E02", "réception", 50, "04/01/2024"),
-    ("P002", "E02", "expédition", 50, "07/01/2024"),
-    ("P003", "E01", "réception", 120, "05/01/2024"),
-    ("P003", "E01", "expédition", 80, "08/01/2024"),
-    ("P004", "E03", "réception", 70, "06/01/2024"),
-    ("P004", "E03", "stockage", 70, "07/01/2024"),
-    ("P004", "E03", "expédition", 70, "10/01/2024"),
-]
-
-
 def movements(spark, rows):
     return staging.stg_mouvements(spark.createDataFrame(rows, MOVEMENT_SCHEMA), LOAD)
 
 
 def test_movement_fact_on_sample(spark):
+    rows = [
+        ("P004", "E02", "réception", 9, "1/5/2024"),
+        ("P004", "E03", "expédition", 4, "2/5/2024"),
+        ("P001", "E02", "expédition", 3, "2/5/2024"),
+        ("P001", "E02", "stockage", 55, "2/5/2024"),
+    ]
     p, e = dims(spark)
-    out = facts.fact_mouvement(movements(spark, SAMPLE_MOVEMENTS), p, e).collect()
-    assert len(out) == 10
-    got = {(r.id_produit, r.id_entrepot, r.total_receptionne_par_produit, r.total_expedie_par_produit,
-            r.stock_theorique_par_produit, r.stock_theorique_par_entrepot) for r in out}
-    assert got == {
-        ("P001", "E01", 100, 60, 40, 80), ("P002", "E02", 50, 50, 0, 0),
-        ("P003", "E01", 120, 80, 40, 80), ("P004", "E03", 70, 70, 0, 0),
-    }
+    out = facts.fact_mouvement(movements(spark, rows), p, e).collect()
+    assert sorted((r.id_produit, r.id_entrepot, r.total_receptionne_par_produit, r.total_expedie_par_produit,
+                   r.stock_theorique_par_produit, r.stock_theorique_par_entrepot) for r in out) == [
+        ("P001", "E02", 0, 3, -3, 6), ("P001", "E02", 0, 3, -3, 6), ("P004", "E02", 9, 4, 5, 6), ("P004", "E03", 9, 4, 5, -4)
+    ]
 
 
 def test_movement_fact_zero_totals_and_negative_stock(spark):
