@@ -4,7 +4,7 @@ Each stage takes ``(spark, docs, source_dir)`` and works on all documents that
 the one before it kept; its result is written as Parquet and read again as the
 next stage's input.  All stages but the last return the columns of documents.
 Rows without an id cannot be told apart: they are never removed as copies or
-as contaminated, and the mix leaves them out.
+as contaminated, and share one key in the mix.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from supplymart.llm.decontamination import contaminated
 from supplymart.llm.quality_rules import fit_quality_rules, quality_verdict
 from supplymart.llm.secret_scans import redacted
 from supplymart.llm.simhash_duplicates import near_duplicates
-from supplymart.llm.source_mixing import letter_share, mix_sources
+from supplymart.llm.source_mixing import copies_taken, letter_share, plan_mix, sampling_key, sized_documents
 from supplymart.llm.storage import stored
 
 
@@ -45,10 +45,17 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents of the training mix, with how often it repeats each of them."""
-    mix = mix_sources(docs, letter_share("text")).where("copies > 0")
-    plan = stored(mix.groupBy(F.col("id").alias("doc_id")).agg(F.max("copies").alias("mix_copies")), "mix")
-    return docs.join(plan, "doc_id")
+    """The documents of the training mix; ``mix_copies`` says how often it repeats each of them.
+
+    Whether a document is taken follows from its key and its source's plan, so
+    texts never move: only the small plan is joined to them.
+    """
+    quality = letter_share("text")
+    plan = stored(plan_mix(sized_documents(docs, quality)).select(F.struct("*").alias("_plan")), "mix_plan")
+    mixed = docs.join(plan, docs["source"].eqNullSafe(plan["_plan.source"])).withColumn(
+        "mix_copies", copies_taken(sampling_key("doc_id", quality), "_plan")
+    )
+    return mixed.where("mix_copies > 0").drop("_plan")
 
 
 STAGES = [

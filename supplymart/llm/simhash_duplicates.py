@@ -8,7 +8,8 @@ trie: pairs of nodes go down together, and a pair is left as soon as its
 prefixes differ in more bits than allowed.
 
 Defined results: a null, empty or blank text has the fingerprint zero, which
-links like any other; repeated rows share their fingerprint and component.
+links like any other; repeated rows share their fingerprint and component; a
+row without an id names no component but takes that of equal fingerprints.
 Only the id and text columns are read.
 """
 
@@ -149,10 +150,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``(id, print, component_id)`` of every document; a component is named by its smallest id."""
     shared_dir(docs.sparkSession)
     prints = docs.select(F.col(id_col).alias("id"), simhash(text_col, width).alias("print")).checkpoint()
-    distinct = prints.groupBy("print").agg(F.min("id").alias("node"))
+    distinct = prints.where("id is not null").groupBy("print").agg(F.min("id").alias("node"))
     components = connected_components(link_fingerprints(distinct, max_distance))
     named = distinct.join(components, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "print").select("id", "print", "component_id")
+    return prints.join(named, "print", "left").select("id", "print", "component_id")
 
 
 def run_simhash_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ range totals give each range its starting word count, and only rows of one
 range are ordered together.
 
 Defined results: a null text counts no words; a null source is a source of its
-own, ordered last; repeated rows are taken each for itself; a source without
-words gets the target 0.  Keys depend on ids alone, so reruns agree.
+own, ordered last; rows that repeat an id share its key, and so its fate; a
+source without words gets the target 0.  Keys depend on ids alone, so reruns agree.
 """
 
 from __future__ import annotations
@@ -63,6 +63,64 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: floa
     )
 
 
+def sampling_key(id_col: str, quality: Column, seed: int = 42) -> Column:
+    """An exponential draw whose rate is the quality weight; it depends on the id and the seed alone."""
+    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) + 0.5) / float(1 << 53)
+    return -F.log(chance) / quality
+
+
+def sized_documents(docs: DataFrame, quality: Column, id_col: str = "doc_id", text_col: str = "text",
+                    source_col: str = "source", seed: int = 42) -> DataFrame:
+    """``(id, source, size, key)`` of every document, kept in the shared folder."""
+    shared_dir(docs.sparkSession)
+    return docs.select(
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
+        sampling_key(id_col, quality, seed).alias("key"),
+    ).checkpoint()
+
+
+def plan_mix(sized: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, total_share: float = TOTAL_SHARE,
+             max_epochs: float = MAX_EPOCHS) -> DataFrame:
+    """``(source, source_size, target, epochs, last_key)`` of each source.
+
+    The mix holds every document ``epochs`` times, and once more if its key is
+    at most ``last_key`` (null: none).
+    """
+    sized = sized.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES))
+    ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size"), F.max("key").alias("range_key"))
+    targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights, total_share, max_epochs)
+    targets = targets.withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))).withColumn(
+        "extra", F.col("target") - F.col("epochs") * F.col("source_size")
+    )
+    in_source = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        ranges.withColumn("start", F.coalesce(F.sum("range_size").over(in_source), F.lit(0))).alias("r")
+        .join(targets.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
+        .select("t.*", "range", "start", "range_size", "range_key")
+    )
+    fits = F.col("start") + F.col("range_size") <= F.col("extra")
+    whole = starts.groupBy("source", "source_size", "target", "epochs").agg(F.max(F.when(fits, F.col("range_key"))).alias("last_key"))
+    # One range of a source ends the budget; only its documents are put in order.
+    split = starts.where(~fits & (F.col("start") <= F.col("extra")))
+    in_range = Window.partitionBy("d.source").orderBy("key", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("start") + F.coalesce(F.sum("size").over(in_range), F.lit(0))
+    last = (
+        sized.alias("d").join(split.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")) & (F.col("d.range") == F.col("s.range")))
+        .select("d.source", "key", (before + F.col("size") / 2 <= F.col("extra")).alias("taken"))
+        # At least half of a document must fit, so a source ends as near its target as whole texts allow.
+        .where("taken").groupBy("source").agg(F.max("key").alias("split_key"))
+    )
+    return (
+        whole.alias("w").join(last.alias("l"), F.col("w.source").eqNullSafe(F.col("l.source")), "left")
+        .select("w.source", "source_size", "target", "epochs", F.greatest("last_key", "split_key").alias("last_key"))
+    )
+
+
+def copies_taken(key: Column, plan: str) -> Column:
+    """How often the mix holds a document; ``plan`` names the row or struct of its source's plan."""
+    return F.col(f"{plan}.epochs") + F.coalesce(key <= F.col(f"{plan}.last_key"), F.lit(False)).cast("int")
+
+
 def mix_sources(docs: DataFrame, quality: Column, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: Sequence[float] = SOURCE_WEIGHTS, total_share: float = TOTAL_SHARE,
                 max_epochs: float = MAX_EPOCHS, seed: int = 42) -> DataFrame:
@@ -71,28 +129,11 @@ def mix_sources(docs: DataFrame, quality: Column, id_col: str = "doc_id", text_c
     ``copies`` says how often the mix holds the document and ``taken`` how many
     words that makes.  ``quality`` (above 0) raises the chance to be sampled.
     """
-    shared_dir(docs.sparkSession)
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) + 0.5) / float(1 << 53)
-    sized = docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
-        (-F.log(chance) / quality).alias("key"),
-    ).withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES)).checkpoint()
-    ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
-    targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights, total_share, max_epochs)
-    in_source = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranges.withColumn("start", F.coalesce(F.sum("range_size").over(in_source), F.lit(0)))
-    plan = (
-        starts.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
-        .select("s.source", "range", "start", "source_size", "target",
-                F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).alias("epochs"))
-    )
-    in_range = Window.partitionBy("d.source", "d.range").orderBy("key", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.col("start") + F.coalesce(F.sum("size").over(in_range), F.lit(0))
-    # A document is taken when at least half of it fits, so a source ends as near its target as whole texts allow.
-    extra = before + F.col("size") / 2 <= F.col("target") - F.col("epochs") * F.col("source_size")
+    sized = sized_documents(docs, quality, id_col, text_col, source_col, seed)
+    plan = plan_mix(sized, weights, total_share, max_epochs)
     return (
-        sized.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.range") == F.col("p.range")))
-        .withColumn("copies", F.col("epochs") + F.when((F.col("size") > 0) & extra, 1).otherwise(0))
+        sized.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+        .withColumn("copies", copies_taken(F.col("key"), "p"))
         .select("id", "d.source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
     )
 
