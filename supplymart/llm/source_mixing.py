@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from supplymart.llm.storage import stored
 from supplymart.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -130,7 +131,8 @@ def mix_sources(docs: DataFrame, quality: Column, id_col: str = "doc_id", text_c
     words that makes.  ``quality`` (above 0) raises the chance to be sampled.
     """
     sized = sized_documents(docs, quality, id_col, text_col, source_col, seed)
-    plan = plan_mix(sized, weights, total_share, max_epochs)
+    # The plan has a row for each source; stored, it is joined by its true size, so a large source is not gathered.
+    plan = stored(plan_mix(sized, weights, total_share, max_epochs), "mix_plan")
     return (
         sized.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
         .withColumn("copies", copies_taken(F.col("key"), "p"))
