@@ -28,12 +28,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW = 50
 PIECE = 16
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 22  # passages compared in one suffix array
+TEXT_AT_ONCE = 1 << 23  # bytes of whole texts that a task takes apart together
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -82,9 +84,19 @@ def first_holder(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndar
     return first, several
 
 
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows with about ``TEXT_AT_ONCE`` bytes of text, so that long texts need no more memory."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // TEXT_AT_ONCE
+        edges = np.flatnonzero(np.diff(part, prepend=-1, append=np.iinfo(np.int64).max))
+        for a, b in zip(edges[:-1], edges[1:]):
+            yield batch.slice(a, b - a)
+
+
 def anchor_rows(batches: Iterator[pa.RecordBatch], n_slots: int) -> Iterator[pa.RecordBatch]:
     """Packed ``(anchor, doc, start)`` entries by slot; ``settled`` ones are known to be shared and go anywhere."""
-    for batch in batches:
+    for batch in portions(batches):
         found = []
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
             if doc is not None and text.is_valid:
@@ -120,7 +132,7 @@ def shared_anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text under each shared anchor; a span without text is settled: an earlier document of the batch holds it."""
-    for batch in batches:
+    for batch in portions(batches):
         first: dict[bytes, int] = {}
         found = []
         for doc, text, marks in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("marks")):
@@ -169,30 +181,46 @@ def repeated_spans(doc: np.ndarray, start: np.ndarray, passages: list[bytes]) ->
     return doc[owner[lead]], start[owner[lead]] + place[lead], start[owner[lead]] + place[end] + WINDOW
 
 
+def whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by anchor, cut so that no anchor's rows are apart; only an unfinished anchor is kept waiting."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        anchor = batch.column("anchor").to_numpy()
+        last = int(np.searchsorted(anchor, anchor[-1]))  # where the anchor begins that the next batch may continue
+        if last or (waiting and waiting[-1].column("anchor")[-1].as_py() != anchor[0]):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, last)])
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated spans of the passages in one partition, which holds all passages of its anchors."""
+    """Repeated spans of the passages in one partition, which holds all passages of its anchors, sorted by anchor."""
     names, held, size = ["doc_id", "start", "stop"], [], 0
-    by_anchor: dict[int, dict[bytes, list[tuple[int, int]]]] = {}
-    done: list[tuple[int, int, int]] = []
-    for batch in batches:
-        settled = batch.filter(batch.column("passage").is_null())
-        yield settled.select(names)
-        rest = batch.filter(batch.column("passage").is_valid())
-        for anchor, doc, start, passage in zip(*(rest.column(n).to_pylist() for n in ("anchor", "doc_id", "start", "passage"))):
+    for rows in whole_anchors(batches):
+        settled = rows.filter(pc.is_null(rows["passage"]))
+        yield from settled.select(names).to_batches()
+        rest = rows.filter(pc.is_valid(rows["passage"]))
+        by_anchor: dict[int, dict[bytes, list[tuple[int, int]]]] = {}
+        for anchor, doc, start, passage in zip(*(rest[n].to_pylist() for n in ("anchor", "doc_id", "start", "passage"))):
             by_anchor.setdefault(anchor, {}).setdefault(passage, []).append((doc, start))
-    for alike in by_anchor.values():
-        for passage, holders in alike.items():
-            first = min(holders)[0]
-            done += [(doc, start, start + len(passage)) for doc, start in holders if doc > first]
-            if len(alike) > 1:  # strings may be shared by passages that differ elsewhere
-                own = [(doc, start, passage) for doc, start in holders if doc == first]
-                held += own
-                size += len(own) * len(passage)
-        if size > BYTES_AT_ONCE:
-            yield _as_batch(held, names)
-            held, size = [], 0
+        done: list[tuple[int, int, int]] = []
+        for alike in by_anchor.values():
+            for passage, holders in alike.items():
+                first = min(holders)[0]
+                done += [(doc, start, start + len(passage)) for doc, start in holders if doc > first]
+                if len(alike) > 1:  # strings may be shared by passages that differ elsewhere
+                    own = [(doc, start, passage) for doc, start in holders if doc == first]
+                    held += own
+                    size += len(own) * len(passage)
+            if size > BYTES_AT_ONCE:
+                yield _as_batch(held, names)
+                held, size = [], 0
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*done) if done else [[]] * 3)], names=names)
     yield _as_batch(held, names)
-    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*done) if done else [[]] * 3)], names=names)
 
 
 def _as_batch(held: list[tuple[int, int, bytes]], names: list[str]) -> pa.RecordBatch:
@@ -236,7 +264,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # All joins keep the texts as they are on their side, so that Spark deals them out once for all.
     passages = texts.join(marks, "doc_id", "left").mapInArrow(passage_rows, "anchor long, doc_id long, start long, stop long, passage binary")
     spans = (
-        passages.repartition("anchor").mapInArrow(span_rows, "doc_id long, start long, stop long")
+        passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(span_rows, "doc_id long, start long, stop long")
         .union(copies.select("doc_id", F.lit(0), "n_bytes"))
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     )
