@@ -19,7 +19,7 @@ from supplymart import schemas
 from supplymart.operators.checks import table_presence
 from supplymart.operators.cleaning import CleaningCounts, any_null, clean_table, prepare_source
 from supplymart.plans import facts
-from supplymart.sinks.publish import publish_dataset, target_path
+from supplymart.sinks.publish import publish_dataset, publish_named_tables, target_path
 from supplymart.sinks.warehouse import Warehouse, WrittenRows
 
 STAGED_TABLES = ("dim_produit", "dim_entrepot", "stg_commandes", "stg_livraison", "stg_mouvements")
@@ -268,6 +268,16 @@ def run_publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_marts(spark, space.warehouse, space.publish_target)
 
 
+def run_publish_named_tables(spark: SparkSession, source_dir: str, dataset: str = "marts") -> DataFrame:
+    """Stages, builds, then publishes the facts and dimensions as ``dataset.table``; sizes read back by name."""
+    space = _staged_space(spark, source_dir, "publish_named_tables")
+    build_facts(spark, space.warehouse)
+    tables = {name: space.warehouse.read(name) for name in PUBLISHED_TABLES}
+    names = publish_named_tables(spark, tables, dataset, space.publish_target)
+    rows = [(name, spark.table(name).count(), len(spark.table(name).columns)) for name in names]
+    return spark.createDataFrame(rows, "published_name string, row_count bigint, column_count int")
+
+
 def run_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole refresh into a fresh database and publish folder."""
     space = _space(spark, "full_refresh")
@@ -322,6 +332,10 @@ BUILD_FACTS_SQL = " UNION ALL ".join(f"SELECT '{n}' AS table_name, {_count_sql(n
 PUBLISH_MARTS_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS table_name, {_count_sql(n)} AS row_count" for n in PUBLISHED_TABLES
 )
+PUBLISH_NAMED_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT 'marts.{n}' AS published_name, {_count_sql(n)} AS row_count, {width} AS column_count"
+    for n, width in zip(PUBLISHED_TABLES, (7, 9, 8, 7, 7))
+)
 FULL_REFRESH_RUN_SQL = " UNION ALL ".join(
     [f"SELECT '{n}' AS table_name, 'stored' AS destination, {_count_sql(n)} AS row_count" for n in STORED_TABLES]
     + [f"SELECT '{n}', 'published', {_count_sql(n)}" for n in PUBLISHED_TABLES]

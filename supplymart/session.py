@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -40,8 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Stored tables, published datasets and stream checkpoints live under it so
-    every executor can reach them.  Only when the session names no such folder
-    (a single-machine run) is a private local folder created and set.
+    every executor can reach them.  Only in local mode may the session leave it
+    unset; a private local folder is then created and set.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
@@ -49,6 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
     else:
         path = spark.sparkContext.getCheckpointDir()
         if not path:
+            if not re.match(r"local(\[|$)", spark.sparkContext.master):
+                raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors can reach")
             path = tempfile.mkdtemp(prefix="supplymart-")
             spark.conf.set(CHECKPOINT_CONF, path)
     if not spark.sparkContext.getCheckpointDir():

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from supplymart.operators.checks import table_presence
 from supplymart.plans.context import new_job_space
-from supplymart.sinks.jdbc import jdbc_read, jdbc_replace_rows
-from supplymart.sinks.publish import PublishError, publish_dataset
+from supplymart.sinks.jdbc import jdbc_query, jdbc_read, jdbc_replace_rows
+from supplymart.sinks.publish import PublishError, publish_dataset, publish_named_tables
 from supplymart.sinks.warehouse import SchemaDriftError
 
 
@@ -62,6 +62,19 @@ def test_publish_overwrites_in_order_and_stops_at_failure(spark, space):
     assert err.value.table_name == "b" and err.value.published == []
 
 
+def test_named_tables_replace_rows_and_columns_and_stop_at_failure(spark, space):
+    dataset = f"named_{uuid.uuid4().hex[:8]}"
+    a = spark.createDataFrame([(1, "é")], "x long, y string")
+    b = spark.createDataFrame([(2,), (3,)], "z long")
+    assert publish_named_tables(spark, {"a": a, "b": b}, dataset, space.publish_target) == [f"{dataset}.a", f"{dataset}.b"]
+    broken = b.select(F.raise_error(F.lit("unreadable")).cast("long").alias("z"))
+    with pytest.raises(PublishError) as err:
+        publish_named_tables(spark, {"a": b, "bad": broken, "b": a}, dataset)
+    assert err.value.table_name == "bad" and err.value.published == [f"{dataset}.a"]
+    assert spark.table(f"{dataset}.a").columns == ["z"] and spark.table(f"{dataset}.a").count() == 2
+    assert spark.table(f"{dataset}.b").columns == ["z"]
+
+
 def test_presence_audit_tells_missing_from_empty(spark, space):
     wh = space.warehouse
     wh.replace_rows("full", spark.createDataFrame([(1,)], "x long"))
@@ -85,3 +98,11 @@ def test_jdbc_load_replaces_rows_and_keeps_text(spark):
     back = jdbc_read(spark, url, "t")
     assert back.count() == 2501
     assert back.where("n = -1").first() == ("réception", 'q"u,o', -1)
+
+
+def test_database_evaluates_a_query(spark):
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:8]};create=true"
+    jdbc_replace_rows(spark.createDataFrame([("é", 1), ("b", 2), ("c", 3)], "a string, n long"), url, "t")
+    assert jdbc_query(spark, url, 'SELECT SUM("n") AS "total" FROM t WHERE "n" > 1').collect() == [(5,)]
+    with pytest.raises(Exception, match="MISSING"):
+        jdbc_query(spark, url, "SELECT * FROM missing").collect()
