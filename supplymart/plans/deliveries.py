@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplymart import schemas
-from supplymart.functions.dates import days_between
+from supplymart.functions.dates import days_between, month_start
 from supplymart.functions.labels import anomaly_flag
 from supplymart.plans.staging import CLEANED_TABLES_SQL, cleaned
 
@@ -29,6 +29,32 @@ def completed(stg: DataFrame) -> DataFrame:
     )
 
 
+def ordered_shipped_delivered_units(orders: DataFrame, movements: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Units ordered, shipped and delivered per product and month, 0 where a table has none.
+
+    The three tables are stacked, never joined, so rows of one cannot multiply
+    those of another, and one partial aggregate before the only shuffle does.
+    """
+    measures = {
+        "ordered_units": (orders, "date_commande"),
+        "shipped_units": (movements.where(F.col("type_mouvement") == F.lit(schemas.MOVE_OUTBOUND)), "date_mouvement"),
+        "delivered_units": (completed(deliveries), "date_livraison"),
+    }
+    stacked = [
+        df.select("id_produit", month_start(day).alias("month_start"),
+                  *((F.col("quantite") if name == measure else F.lit(0).cast("bigint")).alias(name) for name in measures))
+        for measure, (df, day) in measures.items()
+    ]
+    return stacked[0].union(stacked[1]).union(stacked[2]).groupBy("id_produit", "month_start").agg(
+        *(F.sum(name).alias(name) for name in measures)
+    )
+
+
+def run_ordered_shipped_delivered_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where orders and logistics drift apart, from the cleaned orders, movements and deliveries."""
+    return ordered_shipped_delivered_units(*(cleaned(spark, source_dir, s) for s in ("commande", "mouvement", "livraison")))
+
+
 def delivery_status_by_warehouse(stg: DataFrame) -> DataFrame:
     """Deliveries, units and negative-quantity rows per source warehouse and status."""
     return stg.groupBy("entrepot_source", "statut_livraison").agg(
@@ -257,3 +283,14 @@ SELECT entrepot_source, CAST(year(date_commande) AS INT) AS order_year, CAST(mon
        COUNT(*) FILTER (WHERE {_LEAD} > 7 AND statut_livraison <> 'en retard') AS unlabelled_breaches,
        (COUNT(*) FILTER (WHERE {_LEAD} > 7))::DOUBLE / COUNT(*) AS breach_rate
 FROM stg_livraison WHERE {_COMPLETED} GROUP BY 1, 2, 3"""
+
+ORDERED_SHIPPED_DELIVERED_UNITS_SQL = f"""WITH {CLEANED_TABLES_SQL},
+ordered AS (SELECT id_produit, date_trunc('month', date_commande)::DATE AS month_start, SUM(quantite) AS units
+            FROM stg_commandes GROUP BY 1, 2),
+shipped AS (SELECT id_produit, date_trunc('month', date_mouvement)::DATE AS month_start, SUM(quantite) AS units
+            FROM stg_mouvements WHERE type_mouvement = 'expédition' GROUP BY 1, 2),
+delivered AS (SELECT id_produit, date_trunc('month', date_livraison)::DATE AS month_start, SUM(quantite) AS units
+              FROM stg_livraison WHERE {_COMPLETED} GROUP BY 1, 2)
+SELECT id_produit, month_start, COALESCE(ordered.units, 0)::BIGINT AS ordered_units,
+       COALESCE(shipped.units, 0)::BIGINT AS shipped_units, COALESCE(delivered.units, 0)::BIGINT AS delivered_units
+FROM ordered FULL JOIN shipped USING (id_produit, month_start) FULL JOIN delivered USING (id_produit, month_start)"""

@@ -30,6 +30,7 @@ REPORTS = [
     (deliveries.run_delivered_units_by_product_month, deliveries.DELIVERED_UNITS_BY_PRODUCT_MONTH_SQL),
     (deliveries.run_delivery_anomalies_quarantine, deliveries.DELIVERY_ANOMALIES_QUARANTINE_SQL),
     (deliveries.run_delivery_sla_breaches, deliveries.DELIVERY_SLA_BREACHES_SQL),
+    (deliveries.run_ordered_shipped_delivered_units, deliveries.ORDERED_SHIPPED_DELIVERED_UNITS_SQL),
     (stock.run_closing_stock_by_product_warehouse, stock.CLOSING_STOCK_BY_PRODUCT_WAREHOUSE_SQL),
     (stock.run_closing_stock_by_product, stock.CLOSING_STOCK_BY_PRODUCT_SQL),
     (stock.run_closing_stock_by_warehouse, stock.CLOSING_STOCK_BY_WAREHOUSE_SQL),
