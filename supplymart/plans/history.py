@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supplymart import schemas
 from supplymart.plans import facts
 from supplymart.sinks.warehouse import Warehouse
 
@@ -91,15 +92,15 @@ def new_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def append_new_rows(warehouse: Warehouse, table: str, batch: DataFrame, compare: list[str] | None = None) -> DataFrame:
     """Adds the batch rows not yet stored; stored rows are never rewritten.
 
-    Rerunning the same load adds nothing.  Returns the rows that were added
-    (read back from their own stored copy).
+    Rows are compared by ``compare``, by default all columns but the load
+    date, so the same load adds nothing on a later day either.  Returns the
+    rows that were added (read back from their own stored copy).
     """
+    cols = compare or [c for c in batch.columns if c != schemas.LOAD_DATE_COLUMN]
     if not warehouse.exists(table):
-        added = batch.dropDuplicates()
-        warehouse.replace_rows(table, added)
+        warehouse.replace_rows(table, batch.dropDuplicates(cols))
         return warehouse.read(table)
     stored = warehouse.read(table)
-    cols = compare or batch.columns
     incoming = batch.dropDuplicates(cols)
     added = incoming.join(stored, _null_safe_on(incoming, stored, cols), "left_anti")
     warehouse.replace_rows(f"{table}__added", added)
@@ -107,6 +108,16 @@ def append_new_rows(warehouse: Warehouse, table: str, batch: DataFrame, compare:
     return warehouse.read(f"{table}__added")
 
 
+def keep_first_loads(warehouse: Warehouse, table: str) -> None:
+    """Leaves one of the stored rows that differ in nothing but their load date: the earliest.
+
+    For loads that were appended as they came; a second run changes nothing.
+    """
+    stored = warehouse.read(table)
+    line = [c for c in stored.columns if c != schemas.LOAD_DATE_COLUMN]
+    warehouse.replace_rows(table, stored.groupBy(*line).agg(F.min(schemas.LOAD_DATE_COLUMN).alias(schemas.LOAD_DATE_COLUMN)))
+
+
 PAIR_TOTALS = "movement_pair_totals"
 
 

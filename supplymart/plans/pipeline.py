@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from supplymart import schemas
 from supplymart.operators.checks import table_presence
-from supplymart.operators.cleaning import CleaningCounts, any_null, clean_table, prepare_source
+from supplymart.operators.cleaning import CleaningCounts, any_null, clean_source, clean_table, prepare_source
 from supplymart.plans import facts
+from supplymart.plans.history import append_new_rows
 from supplymart.sinks.publish import publish_dataset, publish_named_tables, target_path
 from supplymart.sinks.warehouse import Warehouse, WrittenRows
 
@@ -141,7 +142,11 @@ def stage_tables(
 
 def fact_plans(warehouse: Warehouse, only: str | None = None) -> dict[str, DataFrame]:
     """The fact plans over the stored staging and dimension tables (all three, or ``only`` one)."""
-    t = warehouse.read
+    return fact_plans_from(warehouse.read, only)
+
+
+def fact_plans_from(t: Callable[[str], DataFrame], only: str | None = None) -> dict[str, DataFrame]:
+    """The fact plans over tables that ``t`` gives by name, whatever stores them."""
     builders = {
         "fact_mouvement": lambda: facts.fact_mouvement(t("stg_mouvements"), t("dim_produit"), t("dim_entrepot")),
         "fact_livraison": lambda: facts.fact_livraison(t("stg_livraison"), t("dim_entrepot"), t("dim_produit")),
@@ -210,6 +215,25 @@ def full_refresh(spark: SparkSession, settings: RefreshSettings) -> DataFrame:
     return refresh_counts(spark, wh, settings.publish_target, settings.publish_format)
 
 
+def incremental_refresh(
+    spark: SparkSession, sources: Mapping[str, DataFrame], settings: RefreshSettings
+) -> DataFrame:
+    """Adds newly arrived source rows, then brings facts and published tables up to date.
+
+    Leaves what :func:`full_refresh` would over everything received so far,
+    without reading earlier files again: cleaned rows that are stored already
+    are not added twice.  Facts hold totals over all loads, so they are built
+    anew from the stored tables.  Running a load again changes nothing.
+    """
+    settings.check()
+    wh = settings.warehouse
+    for source_name, table_name in schemas.CLEANED_NAMES.items():
+        append_new_rows(wh, table_name, clean_source(sources[source_name], source_name, settings.load_date))
+    build_facts(spark, wh)
+    publish_dataset({n: wh.read(n) for n in PUBLISHED_TABLES}, settings.publish_target, settings.publish_format)
+    return refresh_counts(spark, wh, settings.publish_target, settings.publish_format)
+
+
 def refresh_counts(
     spark: SparkSession, warehouse: Warehouse, target: str, fmt: str = "parquet", workers: int = 8
 ) -> DataFrame:

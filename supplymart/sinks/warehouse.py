@@ -145,9 +145,26 @@ class Warehouse:
         made = self._made_here.setdefault(name.lower(), [])
         made.append(path)
         # The version before this one stays for readers that still scan it.
-        while len(made) > KEPT_VERSIONS:
+        self.retire_versions(name, KEPT_VERSIONS)
+
+    def retire_versions(self, name: str, kept: int = 1) -> None:
+        """Deletes versions that this object wrote earlier, but for the newest ``kept``."""
+        made = self._made_here.get(name.lower(), [])
+        while len(made) > kept:
             self._remove_own_version(made.pop(0))
 
+    def foreign_versions(self, name: str) -> list[str]:
+        """Folders of a table's versions that other runs wrote and that no reader sees any more.
+
+        They are never deleted here: another run may still use them.
+        """
+        files = self.read(name).inputFiles()
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.location}/{name.lower()}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        folders = [status.getPath().toString() for status in fs.listStatus(path)] if fs.exists(path) else []
+        own = {made.rsplit("/", 1)[-1] for made in self._made_here.get(name.lower(), [])}
+        return [f for f in folders if f.rsplit("/", 1)[-1] not in own and not any(f.rsplit("/", 1)[-1] in used for used in files)]
+
     def _remove_own_version(self, path: str) -> None:
         """Deletes a version folder this object wrote earlier in the same run."""
         jvm = self.spark.sparkContext._jvm

@@ -3,7 +3,7 @@
 import pytest
 
 from row_checks import assert_same_rows
-from supplymart.plans import deliveries, quality, sales, staging, stock
+from supplymart.plans import assortment, clients, deliveries, quality, repairs, sales, staging, stock, transfers
 
 REPORTS = [
     (staging.run_dim_produit, staging.DIM_PRODUIT_SQL),
@@ -44,6 +44,12 @@ REPORTS = [
     (stock.run_fifo_stock_age, stock.FIFO_STOCK_AGE_SQL),
     (stock.run_warehouse_monthly_flow, stock.WAREHOUSE_MONTHLY_FLOW_SQL),
     (stock.run_stock_turnover_by_warehouse, stock.STOCK_TURNOVER_BY_WAREHOUSE_SQL),
+    (transfers.run_stock_transfer_plan, transfers.STOCK_TRANSFER_PLAN_SQL),
+    (assortment.run_abc_product_classes, assortment.ABC_PRODUCT_CLASSES_SQL),
+    (assortment.run_frequent_product_pairs, assortment.FREQUENT_PRODUCT_PAIRS_SQL),
+    (assortment.run_order_price_check, assortment.ORDER_PRICE_CHECK_SQL),
+    (clients.run_client_retention_by_cohort, clients.CLIENT_RETENTION_BY_COHORT_SQL),
+    (repairs.run_repair_staging_text, repairs.REPAIR_STAGING_TEXT_SQL),
     (quality.run_null_counts, quality.NULL_COUNTS_SQL),
     (quality.run_orphan_key_report, quality.ORPHAN_KEY_REPORT_SQL),
     (quality.run_repeated_dimension_keys, quality.REPEATED_DIMENSION_KEYS_SQL),
