@@ -18,13 +18,13 @@ from supplymart import schemas
 CORRUPT = "_corrupt_record"
 
 
-class MalformedRowsError(ValueError):
-    """A delimited file holds rows with more fields than its header."""
-
-
 @dataclass(frozen=True)
 class CsvDialect:
-    """How one source file is written."""
+    """How one source file is written.
+
+    Large files are read by many tasks at once, unless ``multi_line`` says
+    that quoted fields may hold line breaks: such a file is one task.
+    """
 
     sep: str = ","
     encoding: str = "UTF-8"
@@ -45,14 +45,16 @@ class SourceSpec:
     dialect: CsvDialect = field(default_factory=CsvDialect)
 
 
-COMMA = CsvDialect(sep=",", multi_line=True)
-SEMICOLON = CsvDialect(sep=";", multi_line=True)
+COMMA = CsvDialect(sep=",")
+SEMICOLON = CsvDialect(sep=";")
+FREE_TEXT = CsvDialect(sep=",", multi_line=True)
 
 # The five sources of a load folder: comma files with ISO dates, semicolon
-# files whose day-first dates stay text until cleaning.
+# files whose day-first dates stay text until cleaning.  Names of products and
+# warehouses are free text and may hold line breaks; both files are small.
 DEFAULT_SOURCES: tuple[SourceSpec, ...] = (
-    SourceSpec("produit", "produit.csv", schemas.PRODUIT, COMMA),
-    SourceSpec("entrepot", "entrepots.csv", schemas.ENTREPOT, COMMA),
+    SourceSpec("produit", "produit.csv", schemas.PRODUIT, FREE_TEXT),
+    SourceSpec("entrepot", "entrepots.csv", schemas.ENTREPOT, FREE_TEXT),
     SourceSpec("commande", "commandes.csv", schemas.COMMANDE, COMMA),
     SourceSpec("livraison", "livrasion.csv", schemas.LIVRAISON, SEMICOLON),
     SourceSpec("mouvement", "mouvements.csv", schemas.MOUVEMENT, SEMICOLON),
@@ -90,39 +92,27 @@ def _typed(col: str, data_type: T.DataType, dialect: CsvDialect):
     return c.cast(data_type)
 
 
-def read_delimited(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    dialect: CsvDialect = COMMA,
-    check_long_rows: bool = True,
-) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, dialect: CsvDialect = COMMA) -> DataFrame:
     """Reads a delimited file or folder with a header under a declared schema.
 
-    Empty fields give NULL, text is kept byte for byte, a short row gives
-    NULLs, and a row with more fields than the header raises
-    :class:`MalformedRowsError` (checked on the full-width rows, since column
-    pruning would hide it).  The check is one distributed filter and count.
+    Empty fields give NULL, text is kept byte for byte and a short row gives
+    NULLs.  A row with more fields than the header fails whatever job reads
+    it.  That test is part of the one pass over the file, so every row is
+    parsed in full even where few columns are asked for.
     """
+    n_fields = len(schema.fields)
     text_schema = T.StructType(
         [T.StructField(f.name, T.StringType()) for f in schema.fields]
         + [T.StructField(CORRUPT, T.StringType())]
     )
-    raw = _text_reader(spark, dialect).schema(text_schema).csv(path)
-    if check_long_rows:
-        n_fields = len(schema.fields)
-        # A short row also sets the corrupt column; only long rows are errors.
-        # Every column is referenced so the parser checks full rows (a pruned
-        # read leaves the corrupt column empty).
-        flagged = raw.select(F.struct(*[f.name for f in schema.fields]).alias("_row"), CORRUPT).where(
-            F.col(CORRUPT).isNotNull()
-        )
-        long_rows = flagged.where(_field_count(F.col(CORRUPT), dialect) > n_fields)
-        found = long_rows.select("_row", CORRUPT).take(1)
-        if found:
-            sample = found[0][CORRUPT]
-            raise MalformedRowsError(f"{path}: row with more than {n_fields} fields: {sample[:200]!r}")
-    return raw.select(*[_typed(f.name, f.dataType, dialect).alias(f.name) for f in schema.fields])
+    raw = _text_reader(spark, dialect).option("columnPruning", False).schema(text_schema).csv(path)
+    # A short row also sets the corrupt column; only long rows are errors.
+    too_long = F.col(CORRUPT).isNotNull() & (_field_count(F.col(CORRUPT), dialect) > n_fields)
+    # Naming the row by its first field also keeps a field in every plan: Spark refuses to read the corrupt column alone.
+    first = F.coalesce(schema.fields[0].name, F.lit(""))
+    message = F.concat(F.lit(f"{path}: row with more than {n_fields} fields, at "), first, F.lit(": "), F.substring(CORRUPT, 1, 200))
+    checked = raw.where(F.when(too_long, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
+    return checked.select(*[_typed(f.name, f.dataType, dialect).alias(f.name) for f in schema.fields])
 
 
 def _field_count(line, dialect: CsvDialect):

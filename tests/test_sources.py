@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplymart import schemas
@@ -18,7 +19,7 @@ def write(path, text):
 
 def test_quotes_short_rows_and_line_breaks(spark, tmp_path):
     p = write(tmp_path / "t.csv", 'a,b,c\n1,"x ""q"", y",NA\n2,,\n3,"two\nlines", z \n4,short\n')
-    rows = sorted(csv.read_delimited(spark, p, ABC).collect())
+    rows = sorted(csv.read_delimited(spark, p, ABC, csv.FREE_TEXT).collect())
     assert rows[0] == (1, 'x "q", y', "NA")
     assert rows[1] == (2, None, None)
     assert rows[2] == (3, "two\nlines", " z ")
@@ -33,8 +34,23 @@ def test_null_tokens_are_configurable(spark, tmp_path):
 
 def test_long_row_is_an_error(spark, tmp_path):
     p = write(tmp_path / "t.csv", "a,b,c\n1,x,y\n2,x,y,EXTRA\n")
-    with pytest.raises(csv.MalformedRowsError):
-        csv.read_delimited(spark, p, ABC)
+    for dialect in (csv.COMMA, csv.FREE_TEXT):
+        rows = csv.read_delimited(spark, p, ABC, dialect)
+        for job in (rows.collect, rows.count, rows.select("a").collect):
+            with pytest.raises(Exception, match="more than 3 fields"):
+                job()
+
+
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
+    p = write(tmp_path / "t.csv", "a,b,c\n" + "".join(f'{i},"x, {i}",\n' for i in range(5000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        rows = csv.read_delimited(spark, p, ABC).withColumn("task", F.spark_partition_id())
+        assert rows.agg(F.count_distinct("task"), F.count("*"), F.sum("a")).first()[1:] == (5000, sum(range(5000)))
+        assert rows.select("task").distinct().count() > 3
+        assert rows.where("a = 4999").first()["b"] == "x, 4999"
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_semicolon_accents_and_day_first_text(spark, tmp_path):
