@@ -28,7 +28,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2
-KEY_RANGES = 4096
+KEY_STEPS = 1024  # ranges for each factor e between keys; none holds over 0.04% of documents of one weight
 
 
 def word_count(text: str) -> Column:
@@ -87,7 +87,8 @@ def plan_mix(sized: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, total_
     The mix holds every document ``epochs`` times, and once more if its key is
     at most ``last_key`` (null: none).
     """
-    sized = sized.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES))
+    # On a log scale a weight only shifts the keys, so documents of poor quality spread as evenly as good ones.
+    sized = sized.withColumn("range", F.floor(F.log(F.greatest("key", F.lit(1e-300))) * KEY_STEPS))
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size"), F.max("key").alias("range_key"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights, total_share, max_epochs)
     targets = targets.withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))).withColumn(
