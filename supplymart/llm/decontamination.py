@@ -1,9 +1,10 @@
 """Benchmark decontamination with spaced seeds, in DataFrame operations only.
 
+A document holds part of a passage if 15 neighbouring words of the passage, or
+all words of a shorter one, stand in it with at most a fifth of them replaced.
 A seed is a hash of some of eight neighbouring words; fixed masks say which
-ones, so a replaced word at an ignored place does not hide a match.  Seeds of
-every benchmark position meet seeds of every second document position, and
-each hit is verified on the words around it, of which a fifth may differ.
+ones.  Wherever the replaced words stand, one mask fits between them, so every
+such part shares a seed with the document; the words around it decide.
 
 Words are lower-cased runs of letters and digits, so case and punctuation do
 not matter.  Defined results: null, empty and short texts hold nothing;
@@ -21,26 +22,36 @@ from pyspark.sql import functions as F
 
 from supplymart.session import shared_dir
 
-SEED_WORDS = 8
-MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7))
-DOCUMENT_STRIDE = 2
+LEAST_WORDS = 8
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
+SHORTEST_MASK = min(mask[-1] + 1 for mask in MASKS)
 OVERLAP_WORDS = 15
+WORDS_BEFORE = OVERLAP_WORDS - SHORTEST_MASK  # an overlap that holds a seed starts at most so far before it
+WORDS_AROUND = WORDS_BEFORE + OVERLAP_WORDS
 MIN_SHARE = 0.8
+PIECE_WORDS = 128  # texts are searched in pieces, so that the rows of a long one stay short
 SEEDS_PER_BLOCK = 250_000  # benchmark seeds broadcast at once: about 50 MB with their words
 
 
 def words_of(text: str) -> Column:
-    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def seeds_of(words: str, stride: int) -> Column:
-    """Seeds of the windows at every ``stride``-th word, ``len(MASKS)`` for each window."""
-    word = lambda at, shift: F.get(F.col(words), at + shift)
-    seeds = F.transform(
-        F.sequence(F.lit(0), F.size(words) - SEED_WORDS, F.lit(stride)),
-        lambda at: F.array(*(F.xxhash64(F.lit(i), *(word(at, shift) for shift in mask)) for i, mask in enumerate(MASKS))),
+def seeds_of(words: str) -> Column:
+    """Seeds at every word, ``len(MASKS)`` for each; near the end they hash the words that are left."""
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    seeds = lambda known: F.transform(
+        F.sequence(F.lit(0), F.size(words) - SHORTEST_MASK),
+        lambda at: F.array(*(F.xxhash64(F.lit(i), *(F.get(known, at + shift) for shift in mask)) for i, mask in enumerate(MASKS))),
     )
-    return F.when(F.size(words) >= SEED_WORDS, F.flatten(seeds))
+    # The word hashes are bound as a lambda variable, so that they are computed once.
+    return F.when(F.size(words) >= LEAST_WORDS, F.flatten(F.flatten(F.transform(F.array(hashes), seeds))))
+
+
+def pieces_of(words: str) -> Column:
+    """Pieces of a text; each overlap lies within one of them."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - OVERLAP_WORDS, F.lit(0)), F.lit(PIECE_WORDS - OVERLAP_WORDS + 1))
+    return F.transform(starts, lambda start: F.struct(start.alias("start"), F.slice(words, start + 1, PIECE_WORDS).alias("words")))
 
 
 def benchmark_seeds(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -50,11 +61,11 @@ def benchmark_seeds(benchmark: DataFrame, id_col: str, text_col: str) -> DataFra
         .groupBy("item_words").agg(F.min("item").alias("item"))
     )
     at = F.floor(F.col("place") / len(MASKS)).cast("int")
-    start = F.greatest(F.lit(0), F.least(F.col("at"), F.size("item_words") - OVERLAP_WORDS))
+    start = F.greatest(F.lit(0), F.col("at") - WORDS_BEFORE)
     return (
-        items.select("item", "item_words", F.posexplode(seeds_of("item_words", 1)).alias("place", "seed"))
+        items.select("item", "item_words", F.posexplode(seeds_of("item_words")).alias("place", "seed"))
         .withColumn("at", at).withColumn("start", start)
-        .select("seed", "item", "at", "start", F.slice("item_words", F.col("start") + 1, OVERLAP_WORDS).alias("around"))
+        .select("seed", "item", "at", "start", F.slice("item_words", F.col("start") + 1, F.col("at") - F.col("start") + OVERLAP_WORDS).alias("around"))
     )
 
 
@@ -69,22 +80,29 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     seeds = benchmark_seeds(benchmark, item_id_col, item_text_col).checkpoint()
     n_blocks = max(1, -(-seeds.count() // SEEDS_PER_BLOCK))
     texts = docs.select(F.col(id_col).alias("id"), words_of(text_col).alias("words"))
-    places = texts.select("id", "words", seeds_of("words", DOCUMENT_STRIDE).alias("seeds")).select(
+    pieces = texts.select("id", F.explode_outer(pieces_of("words")).alias("piece")).select("id", "piece.*")
+    places = pieces.select("id", "start", "words", seeds_of("words").alias("seeds")).select(
         # The outer form: for the other one Spark would test the seeds' size in the scan, and so compute them twice.
-        "id", "words", F.posexplode_outer("seeds").alias("place", "seed")
+        "id", F.col("start").alias("piece_start"), "words", F.posexplode_outer("seeds").alias("place", "seed")
+    )
+    first = F.floor(F.col("place") / len(MASKS)).cast("int") - F.col("at") + F.col("start")
+    equal = lambda i: F.coalesce(F.get("around", i) == F.get("words", first + i), F.lit(False)).cast("int")
+    length = F.least(F.size("around"), F.lit(OVERLAP_WORDS))
+    # Plain comparisons, word by word, so that this first check is compiled together with the join.
+    enough = reduce(Column.__add__, [equal(F.lit(i)) for i in range(WORDS_AROUND)]) >= MIN_SHARE * length
+    overlaps = F.exists(
+        F.sequence(F.lit(0), F.size("around") - length),
+        lambda start: F.aggregate(F.sequence(start, start + length - 1), F.lit(0), lambda same, i: same + equal(i)) >= MIN_SHARE * length,
     )
-    first = F.floor(F.col("place") / len(MASKS)).cast("int") * DOCUMENT_STRIDE - F.col("at") + F.col("start")
-    # Plain comparisons, word by word, so that the check is compiled together with the join.
-    facing = [F.coalesce(F.get("around", F.lit(i)) == F.get("words", first + i), F.lit(False)) for i in range(OVERLAP_WORDS)]
-    same = reduce(Column.__add__, [equal.cast("int") for equal in facing])
     hits = [
         places.join(F.broadcast(seeds.where(F.pmod("seed", F.lit(n_blocks)) == block)), "seed")
-        .where(same >= MIN_SHARE * F.size("around"))
-        .select("id", "item", (first - F.col("start")).alias("offset"))
+        .where(enough)
+        .select("id", "item", (F.col("piece_start") + first - F.col("start")).alias("offset"), overlaps.alias("overlaps"))
         for block in range(n_blocks)
     ]
     return (
-        reduce(DataFrame.union, hits).distinct()
+        reduce(DataFrame.union, hits)
+        .groupBy("id", "item", "offset").agg(F.bool_or("overlaps").alias("overlaps")).where("overlaps")
         .groupBy("id").agg(F.sort_array(F.collect_set("item")).alias("items"), F.count("*").alias("n_overlaps"))
     )
 
