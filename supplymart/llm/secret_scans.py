@@ -32,7 +32,7 @@ STRONG_KINDS = ("assign", "access", "hex")
 
 USER = re.compile(r"""\b(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.IGNORECASE | re.ASCII)
 TEMPORARY_ID = re.compile(r"\b(?:ASIA|AROA|AIDA)[A-Z0-9]{12,}\b", re.ASCII)
-BARE_KEY = re.compile(r"(?<![\w+/=-])(?=[^\W_]*[a-z])(?=[\w+/]*[A-Z])(?=[\w+/]*[0-9])[A-Za-z0-9+/]{40}(?![\w+/=-])", re.ASCII)
+BARE_KEY = re.compile(r"(?<![\w+/-])(?=[\w+/]*[a-z])(?=[\w+/]*[A-Z])(?=[\w+/]*[0-9])[A-Za-z0-9+/]{40}(?![\w+/=-])", re.ASCII)
 ENDPOINT = re.compile(r"\b(?:https?|jdbc:\w+|s3|ftp|amqp|redis|postgres(?:ql)?)://[^\s\"'<>]+", re.ASCII)
 BLANK_LINE = re.compile(r"\n[^\S\n]*\n")
 WEAK_KINDS = ("user", "short_secret", "bare_key", "endpoint")
