@@ -3,7 +3,9 @@
 Every page scores its containers by the prose they hold and votes for the
 path of the best one: the tags from the root down, with their classes, digits
 generalised.  A host's winning path is then used to extract all of its pages;
-a page without that container falls back on its own best one.
+a page without that container falls back on its own best one.  On pages without
+an article or main element, headlines and paragraphs outside the container are
+kept too, as articles may be spread over several of them.
 
 Defined results: a null or empty page gives an empty text; a page without an
 address votes for nobody and is read by its own best container; repeated pages
@@ -16,6 +18,7 @@ import html as references
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -42,14 +45,25 @@ BOILERPLATE = re.compile(
 )
 SPACE = re.compile(r"\s+")
 
-Block = tuple[tuple[str, ...], str]
+LABEL_CHARS = 100  # text without an element of its own is a label if it is shorter and no sentence
 
 
-def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """``(path, text, characters within links)`` of each block of text outside menus, adverts and the like."""
+def is_label(text: str) -> bool:
+    return len(text) < LABEL_CHARS and not (" " in text and text.rstrip("\"')»”’").endswith((".", "!", "?", "…", "。")))
+
+
+class Block(NamedTuple):
+    path: tuple[str, ...]
+    text: str
+    linked: int  # characters within links
+    is_prose: bool  # a headline, paragraph or sentence, neither a label nor a list of links
+
+
+def page_blocks(page: str) -> Iterator[Block]:
+    """Each block of text outside menus, adverts and the like."""
     stack: list[tuple[str, str, bool]] = []  # tag, path step, whether its text is left out
     parts: list[str] = []
-    linked, in_link = 0, False
+    linked, in_link, element = 0, False, ""
 
     def flush():
         nonlocal linked
@@ -57,7 +71,8 @@ def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         parts.clear()
         size, linked = linked, 0
         if text and not (stack and stack[-1][2]):
-            yield tuple(step for _, step, _ in stack), text, size
+            is_prose = element == "h1" or 2 * size <= len(text) and (element != "" or not is_label(text))
+            yield Block(tuple(step for _, step, _ in stack), text, size, is_prose)
 
     for token in TOKEN.finditer(page):
         if token["text"] is not None:
@@ -75,6 +90,7 @@ def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             continue
         yield from flush()
         in_link = False
+        element = "" if token["close"] or tag in CONTAINERS else tag
         if tag not in CONTAINERS:
             continue
         if token["close"]:
@@ -95,20 +111,25 @@ def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     yield from flush()
 
 
-def best_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
+def marked_depth(path: tuple[str, ...]) -> int | None:
+    """How deep the outermost article or main element of a path stands."""
+    return next((i for i, step in enumerate(path) if step.partition(".")[0] in ("article", "main")), None)
+
+
+def best_path(blocks: list[Block]) -> tuple[str, ...]:
     """The container with the most prose; a parent gets half of what its children hold.
 
     Within an article or main element the whole element is meant, so that its
     headline and all of its sections are kept.
     """
     score: dict[tuple[str, ...], float] = defaultdict(float)
-    for path, text, linked in blocks:
+    for path, text, linked, _ in blocks:
         prose = len(text) - 2 * linked
         score[path] += prose
         if path:
             score[path[:-1]] += prose / 2
     best = max(score, key=lambda path: (score[path], path), default=())
-    whole = next((i for i, step in enumerate(best) if step.partition(".")[0] in ("article", "main")), None)
+    whole = marked_depth(best)
     return best if whole is None else best[: whole + 1]
 
 
@@ -119,12 +140,16 @@ def vote(page: str | None) -> str | None:
 
 
 def main_text(page: str | None, host_path: str | None) -> str:
-    """The text under the host's path, or under the page's own best one where it lacks that path."""
+    """The text under the host's path, or under the page's own best one where it lacks that path.
+
+    Unless that is an article or main element, the prose beside it belongs to the text as well.
+    """
     blocks = list(page_blocks(page or ""))
-    wanted = tuple(host_path.split(">")) if host_path else ()
-    within = lambda path: [text for at, text, _ in blocks if at[: len(path)] == path]
-    texts = within(wanted) if host_path is not None else []
-    return "\n\n".join(texts or within(best_path(blocks)))
+    path = tuple(host_path.split(">")) if host_path else ()
+    if host_path is None or not any(block.path[: len(path)] == path for block in blocks):
+        path = best_path(blocks)
+    beside = marked_depth(path) is None
+    return "\n\n".join(b.text for b in blocks if b.path[: len(path)] == path or (beside and b.is_prose))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

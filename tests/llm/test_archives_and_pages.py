@@ -45,6 +45,17 @@ def test_main_text_without_the_page_around_it():
     assert html.main_text(None, None) == html.main_text("", "body") == html.main_text("<nav>x</nav>", None) == ""
 
 
+def test_keeps_all_prose_of_pages_without_an_article_element():
+    # Pages made up for the test.
+    long = "A long story. " * 40
+    menu = '<div class="links"><a href=/a>One thing</a> <a href=/b>Another thing</a></div>'
+    headed = f'<body>{menu}<div class="post"><h1><a href=/>Headline</a></h1><p>The lead<div class="entry"><p>{long}</div></div></body>'
+    sections = f'<body>{menu}<div class="intro"><p>First part</div><div class="rest"><p>{long}</div><div class="end">The last part.</div></body>'
+    for host_path in (None, "body>div.entry", html.vote(headed), html.vote(sections)):
+        assert html.main_text(headed, host_path) == f"Headline\n\nThe lead\n\n{long.strip()}"
+        assert html.main_text(sections, host_path) == f"First part\n\n{long.strip()}\n\nThe last part."
+
+
 def test_hosts_agree_on_a_path(spark):
     short = '<body><div class="story s2">Short.</div><div class="links">A much longer list of other things on this site</div></body>'
     long = '<body><div class="story s1">' + "A long story. " * 20 + '</div><div class="links">Other things</div></body>'
