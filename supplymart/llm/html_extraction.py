@@ -43,6 +43,9 @@ BOILERPLATE = re.compile(
     r"|popup|promo\w*|related|replies|reply|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)\b",
     re.IGNORECASE,
 )
+#: What readers add: never the page's wrapper, however long it is.
+REMARKS = re.compile(r"\b(?:comments?|disqus|replies|reply)\b", re.IGNORECASE)
+LAYOUT = re.compile(r"\b(?:no|has|with|without)[_-]\w+", re.IGNORECASE)  # no-sidebar says how a page is laid out
 SPACE = re.compile(r"\s+")
 
 LABEL_CHARS = 100  # text without an element of its own is a label if it is shorter and no sentence
@@ -59,9 +62,46 @@ class Block(NamedTuple):
     is_prose: bool  # a headline, paragraph or sentence, neither a label nor a list of links
 
 
-def page_blocks(page: str) -> Iterator[Block]:
-    """Each block of text outside menus, adverts and the like."""
-    stack: list[tuple[str, str, bool]] = []  # tag, path step, whether its text is left out
+class Container(NamedTuple):
+    tag: str
+    step: str  # of the path
+    left_out: bool  # with all it holds
+    named: str  # "" or the kind of boilerplate that its class speaks of: "remarks" or "other"
+    number: int
+
+
+def page_blocks(page: str) -> list[Block]:
+    """Each block of text outside menus, adverts and the like.
+
+    A class that speaks of boilerplate counts unless its container holds the
+    page's article or main element or, without these, most of its prose: then
+    it is a wrapper, such as ``right-sidebar`` around a whole page.  Readers'
+    remarks are no prose of the page.  If no text were left, all of it is kept.
+    """
+    found = list(all_blocks(page))
+    prose: dict[Container, int] = defaultdict(int)
+    total = 0
+    for stack, block in found:
+        if not any(c.named == "remarks" for c in stack):
+            size = max(0, len(block.text) - 2 * block.linked)
+            total += size
+            for container in stack:
+                prose[container] += size
+    wrappers: set[Container] = set()
+    marked = [(c.tag == "main", prose[c], stack[:i]) for stack, _ in found for i, c in enumerate(stack)
+              if c.tag == "main" or c.tag == "article" and not any(o.named == "remarks" for o in stack[: i + 1])]
+    if marked:
+        wrappers.update(max(marked, key=lambda m: m[:2])[2])
+    else:
+        wrappers.update(c for c, size in prose.items() if 2 * size > total)
+    kept = lambda c: not c.named or c.tag in ("body", "main", "article") or c in wrappers
+    return [block for stack, block in found if all(map(kept, stack))] or [block for _, block in found]
+
+
+def all_blocks(page: str) -> Iterator[tuple[tuple[Container, ...], Block]]:
+    """Each block with its containers, whatever their classes, but without the elements that never hold main text."""
+    stack: list[Container] = []
+    opened = 0
     parts: list[str] = []
     linked, in_link, element = 0, False, ""
 
@@ -70,9 +110,9 @@ def page_blocks(page: str) -> Iterator[Block]:
         text = SPACE.sub(" ", references.unescape("".join(parts))).strip()
         parts.clear()
         size, linked = linked, 0
-        if text and not (stack and stack[-1][2]):
+        if text and not (stack and stack[-1].left_out):
             is_prose = element == "h1" or 2 * size <= len(text) and (element != "" or not is_label(text))
-            yield Block(tuple(step for _, step, _ in stack), text, size, is_prose)
+            yield tuple(stack), Block(tuple(c.step for c in stack), text, size, is_prose)
 
     for token in TOKEN.finditer(page):
         if token["text"] is not None:
@@ -94,20 +134,20 @@ def page_blocks(page: str) -> Iterator[Block]:
         if tag not in CONTAINERS:
             continue
         if token["close"]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
             if depth is not None:
                 del stack[depth:]
             continue
         if token["attributes"].endswith("/") and tag != "body":
             continue
         names = " ".join(a or b or c for a, b, c in CLASS.findall(token["attributes"]))
-        in_article = any(t in ("article", "main") for t, _, _ in stack)
-        left_out = (
-            bool(stack and stack[-1][2]) or tag in NEVER_TEXT or (tag == "header" and not in_article)
-            or (tag not in ("body", "main", "article") and bool(BOILERPLATE.search(re.sub(r"[_-]", " ", names))))
-        )
+        in_article = any(c.tag in ("article", "main") for c in stack)
+        left_out = bool(stack and stack[-1].left_out) or tag in NEVER_TEXT or (tag == "header" and not in_article)
+        words = re.sub(r"[_-]", " ", LAYOUT.sub(" ", names))
+        named = "remarks" if REMARKS.search(words) else "other" if BOILERPLATE.search(words) else ""
         step = ".".join([tag, *sorted(re.sub(r"\d+", "#", names).split())])
-        stack.append((tag, step, left_out))
+        opened += 1
+        stack.append(Container(tag, step, left_out, named, opened))
     yield from flush()
 
 
@@ -135,7 +175,7 @@ def best_path(blocks: list[Block]) -> tuple[str, ...]:
 
 def vote(page: str | None) -> str | None:
     """The path a page votes for; None if it has no text."""
-    blocks = list(page_blocks(page or ""))
+    blocks = page_blocks(page or "")
     return ">".join(best_path(blocks)) if blocks else None
 
 
@@ -144,7 +184,7 @@ def main_text(page: str | None, host_path: str | None) -> str:
 
     Unless that is an article or main element, the prose beside it belongs to the text as well.
     """
-    blocks = list(page_blocks(page or ""))
+    blocks = page_blocks(page or "")
     path = tuple(host_path.split(">")) if host_path else ()
     if host_path is None or not any(block.path[: len(path)] == path for block in blocks):
         path = best_path(blocks)

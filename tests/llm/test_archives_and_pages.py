@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pandas as pd
+import pytest
 
 from supplymart.llm import html_extraction as html
 from supplymart.llm import warc_archive as warc
@@ -56,6 +57,15 @@ def test_keeps_all_prose_of_pages_without_an_article_element():
         assert html.main_text(sections, host_path) == f"First part\n\n{long.strip()}\n\nThe last part."
 
 
+@pytest.mark.parametrize("wrapper", ["page no-sidebar", "wrapper has-banner", "layout right-sidebar"])
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_wrappers_named_after_their_layout_keep_the_page(wrapper, element):
+    # A page made up for the test.
+    page = (f'<body><div class="{wrapper}"><{element}><h1>Headline</h1><p>A story of some length.</{element}><div class="sidebar"><p>Aside</div></div>'
+            '<div id="comments"><article class="comment"><p>' + "A remark. " * 5 + "</article></div></body>")
+    assert html.main_text(page, html.vote(page)) == "Headline\n\nA story of some length."
+
+
 def test_hosts_agree_on_a_path(spark):
     short = '<body><div class="story s2">Short.</div><div class="links">A much longer list of other things on this site</div></body>'
     long = '<body><div class="story s1">' + "A long story. " * 20 + '</div><div class="links">Other things</div></body>'
