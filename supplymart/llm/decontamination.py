@@ -9,8 +9,8 @@ such part shares a seed with the document; the words around it decide.
 Words are lower-cased runs of letters and digits, so case and punctuation do
 not matter.  Defined results: null, empty and short texts hold nothing;
 passages of fewer than eight words are too common to identify a benchmark and
-are not searched; equal passages are reported under their smallest id.  Only
-id and text columns are read.
+are not searched; equal passages are searched once, under their smallest id, and
+``with_equal_items`` adds the others.  Only id and text columns are read.
 """
 
 from __future__ import annotations
@@ -107,9 +107,24 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     )
 
 
+def with_equal_items(found: DataFrame, benchmark: DataFrame, item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The rows of ``contaminated`` with the ids of all items that have the same words as those found."""
+    equal = (
+        benchmark.select(F.col(item_id_col).alias("item"), words_of(item_text_col).alias("item_words"))
+        .groupBy("item_words").agg(F.min("item").alias("item"), F.collect_set("item").alias("equal"))
+        .where(F.size("equal") > 1).select("item", "equal")
+    )
+    return (
+        found.select("id", "n_overlaps", F.explode_outer("items").alias("item")).join(equal, "item", "left")
+        .groupBy("id", "n_overlaps")
+        .agg(F.sort_array(F.flatten(F.collect_list(F.coalesce("equal", F.array_compact(F.array("item")))))).alias("items"))
+        .select("id", "items", "n_overlaps")
+    )
+
+
 def run_decontamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold benchmark passages, with the passages' ids."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
-    found = contaminated(docs, benchmark)
+    found = with_equal_items(contaminated(docs, benchmark), benchmark)
     return found.select(F.col("id").alias("doc_id"), F.col("items").alias("item_ids"), "n_overlaps")
