@@ -21,6 +21,7 @@ from itertools import count
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ NO_LANGUAGE = "und"
 ID_BITS = 21  # three word ids fit a 64-bit key
 ID_MASK = (1 << ID_BITS) - 1
 BURST_ENTRIES = 1 << 17
-MAX_ENTRIES = 1 << 21  # held by a task's tries: about 250 MB
+MAX_ENTRIES = 1 << 21  # held by a task's tries: 32 MB, and a few times that while they leave
 SLICE_BYTES = 1 << 21  # of text, counted at once
 WORDS_PER_PARTITION = 1 << 20
 RUN_ENTRIES = 1 << 16
@@ -52,13 +53,20 @@ def marked_words(text: bytes) -> list[bytes]:
     return text.lower().translate(BREAKS).replace(BREAK, b" . ").split()
 
 
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys with their total counts, by hashing."""
+    codes, distinct = pd.factorize(keys)
+    return distinct, np.bincount(codes, counts, len(distinct)).astype(np.int64)
+
+
 class Node:
-    """Counts of packed word sequences: one hash table, and a node for each first word that burst out of it."""
+    """Counts of packed word sequences: one hash container, and a node for each first word that burst out of it."""
 
     def __init__(self, shift: int):
         self.shift = shift  # of the word that tells this node's children apart
-        self.table: dict[int, int] = {}
+        self.added: list[tuple[np.ndarray, np.ndarray]] = []  # keys and counts, hashed together once there are many
         self.children: dict[int, Node] = {}
+        self.n_added = 0
         self.limit = BURST_ENTRIES
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
@@ -67,42 +75,50 @@ class Node:
             words = (keys >> self.shift) & ID_MASK
             own = np.ones(len(keys), bool)
             known = np.fromiter(self.children, np.int64, len(self.children))
-            for word, start, end in zip(known.tolist(), np.searchsorted(words, known).tolist(), np.searchsorted(words, known, "right").tolist()):
-                if end > start:
-                    self.children[word].add(keys[start:end], counts[start:end])
-                    own[start:end] = False
+            starts, ends = np.searchsorted(words, known), np.searchsorted(words, known, "right")
+            for i in np.flatnonzero(ends > starts).tolist():
+                span = slice(starts[i], ends[i])
+                self.children[int(known[i])].add(keys[span].copy(), counts[span].copy())
+                own[span] = False
             keys, counts = keys[own], counts[own]
-        table = self.table
-        for key, n in zip(keys.tolist(), counts.tolist()):
-            table[key] = table.get(key, 0) + n
-        if self.shift and len(table) > self.limit:
+        self.added.append((keys, counts))
+        self.n_added += len(keys)
+        if self.n_added > self.limit:
             self.burst()
 
+    def entries(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys of this node's own container."""
+        if len(self.added) != 1:
+            empty = np.zeros(0, np.int64)
+            self.added = [summed(*map(np.concatenate, zip((empty, empty), *self.added)))]
+            self.n_added = len(self.added[0][0])
+        return self.added[0]
+
     def burst(self) -> None:
-        keys, counts = sorted_entries(self.table)
-        starts = np.flatnonzero(np.diff((keys >> self.shift) & ID_MASK, prepend=-1))
-        large = np.diff(starts, append=len(keys)) >= BURST_ENTRIES >> 7
-        stay = np.ones(len(keys), bool)
-        for start, end in zip(starts[large].tolist(), np.append(starts, len(keys))[1:][large].tolist()):
-            child = self.children[int(keys[start] >> self.shift) & ID_MASK] = Node(self.shift - ID_BITS)
-            child.add(keys[start:end], counts[start:end])
-            stay[start:end] = False
-        self.table = dict(zip(keys[stay].tolist(), counts[stay].tolist()))
-        self.limit = len(self.table) + BURST_ENTRIES
+        """Gives words with many entries nodes of their own."""
+        keys, counts = self.entries()
+        if self.shift and len(keys) > BURST_ENTRIES // 2:
+            order = np.argsort(keys)
+            keys, counts = keys[order], counts[order]
+            starts = np.flatnonzero(np.diff((keys >> self.shift) & ID_MASK, prepend=-1))
+            ends = np.append(starts[1:], len(keys))
+            stay = np.ones(len(keys), bool)
+            for i in np.flatnonzero(ends - starts >= BURST_ENTRIES >> 5).tolist():
+                span = slice(starts[i], ends[i])
+                child = self.children[int(keys[starts[i]] >> self.shift) & ID_MASK] = Node(self.shift - ID_BITS)
+                child.add(keys[span].copy(), counts[span].copy())
+                stay[span] = False
+            self.added = [(keys[stay], counts[stay])]
+            self.n_added = int(stay.sum())
+        self.limit = BURST_ENTRIES + 2 * self.n_added
 
     def size(self) -> int:
-        return len(self.table) + sum(child.size() for child in self.children.values())
+        return self.n_added + sum(child.size() for child in self.children.values())
 
-    def entries(self) -> Iterator[dict[int, int]]:
-        yield self.table
+    def containers(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        yield self.entries()
         for child in self.children.values():
-            yield from child.entries()
-
-
-def sorted_entries(table: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = np.fromiter(table, np.int64, len(table)), np.fromiter(table.values(), np.int64, len(table))
-    order = np.argsort(keys)
-    return keys[order], counts[order]
+            yield from child.containers()
 
 
 class PhraseCounter:
@@ -139,45 +155,42 @@ class PhraseCounter:
 
     def spill(self, keep: int) -> Iterator[pa.RecordBatch]:
         """Writes out whole subtrees, the largest first, until at most ``keep`` entries are left."""
-        words = pa.array(self.ids, pa.binary())
-        digests = np.fromiter(map(crc32, self.ids), np.uint64, len(self.ids))
         left = sum(root.size() for root in self.roots.values())
         subtrees = [(child.size(), lang, word) for lang, root in self.roots.items() for word, child in root.children.items()]
+        leaving: dict[str, list[Node]] = defaultdict(list)
         for size, lang, word in sorted(subtrees, reverse=True):
-            if left <= keep:
-                return
-            yield from self.runs(lang, self.roots[lang].children.pop(word), words, digests)
-            left -= size
+            if left > keep:
+                leaving[lang].append(self.roots[lang].children.pop(word))
+                left -= size
         for lang in sorted(self.roots, key=lambda name: -self.roots[name].size()):
-            if left <= keep:
-                return
-            left -= self.roots[lang].size()
-            yield from self.runs(lang, self.roots.pop(lang), words, digests)
-
-    def runs(self, lang: str, subtree: Node, words: pa.Array, digests: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """A subtree's entries in order, one compressed run for each prefix partition."""
-        parts = [sorted_entries(table) for table in subtree.entries()]
-        keys, counts = (np.concatenate(column) for column in zip(*parts))
-        first, second, third = keys >> 2 * ID_BITS, (keys >> ID_BITS) & ID_MASK, keys & ID_MASK
-        mixed = (digests[first] * np.uint64(0x9E3779B97F4A7C15) + digests[second]) * np.uint64(0xBF58476D1CE4E5B9)
-        partition = ((mixed >> np.uint64(33)) % np.uint64(self.n_partitions)).astype(np.int64)
-        order = np.lexsort((keys, partition))
-        partition = partition[order]
-        edges = np.flatnonzero(np.concatenate(([True], partition[1:] != partition[:-1], [True])))
-        rows = []
-        for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            for at in range(start, end, RUN_ENTRIES):
-                entries = order[at : min(at + RUN_ENTRIES, end)]
-                columns = [words.take(pa.array(ids[entries], mask=ids[entries] == 0)) for ids in (first, second, third)]
-                batch = pa.RecordBatch.from_arrays([*columns, pa.array(counts[entries])], schema=COUNTED)
+            if left > keep:
+                left -= self.roots[lang].size()
+                leaving[lang].append(self.roots.pop(lang))
+        words = pa.array(self.ids, pa.binary())
+        digests = np.fromiter(map(crc32, self.ids), np.uint64, len(self.ids))
+        for lang, nodes in leaving.items():
+            containers = [container for node in nodes for container in node.containers()]
+            yield from self.runs(lang, *map(np.concatenate, zip(*containers)), words, digests)
+
+    def runs(self, lang: str, keys: np.ndarray, counts: np.ndarray, words: pa.Array, digests: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The entries in order, a compressed run for each prefix partition."""
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        partition = digests[keys >> 2 * ID_BITS] * np.uint64(0x9E3779B97F4A7C15) + digests[(keys >> ID_BITS) & ID_MASK]
+        partition = (partition * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(33)) % np.uint64(self.n_partitions)
+        partition = partition.astype(np.min_scalar_type(self.n_partitions))
+        order = np.argsort(partition, kind="stable")
+        edges = np.searchsorted(partition[order], np.arange(self.n_partitions + 1))
+        for number in np.flatnonzero(np.diff(edges)).tolist():
+            for at in range(edges[number], edges[number + 1], RUN_ENTRIES):
+                entries = order[at : min(at + RUN_ENTRIES, edges[number + 1])]
+                ids = [(keys[entries] >> shift) & ID_MASK for shift in (2 * ID_BITS, ID_BITS, 0)]
+                columns = [words.take(pa.array(word, mask=word == 0)) for word in ids]
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, COUNTED, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                    writer.write_batch(batch)
-                rows.append((int(partition[at]), lang, sink.getvalue().to_pybytes()))
-        if rows:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.string(), pa.binary()))], names=["partition", "lang", "run"]
-            )
+                    writer.write_batch(pa.RecordBatch.from_arrays([*columns, pa.array(counts[entries])], schema=COUNTED))
+                run = [pa.array([number], pa.int32()), pa.array([lang], pa.string()), pa.array([sink.getvalue().to_pybytes()], pa.binary())]
+                yield pa.RecordBatch.from_arrays(run, names=["partition", "lang", "run"])
 
 
 def slices(texts: list[bytes]) -> Iterator[bytes]:

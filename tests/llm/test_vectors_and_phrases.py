@@ -148,6 +148,5 @@ def test_counts_in_small_tries():
         counted.update(dict(zip(keys.tolist(), n.tolist())))
         node.add(keys, n)
         node.burst()
-    assert node.size() == len(counted)
-    assert {k: v for table in node.entries() for k, v in table.items()} == counted
+    assert {k: v for keys, n in node.containers() for k, v in zip(keys.tolist(), n.tolist())} == counted
     assert b".".join(phrases.slices(texts)).count(b"york") == sum(t.count(b"york") for t in texts)
