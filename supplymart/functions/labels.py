@@ -56,7 +56,7 @@ def fold_label(text: str | None) -> str | None:
     if text is None:
         return None
     decomposed = unicodedata.normalize("NFD", text)
-    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    bare = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
     return " ".join(bare.casefold().split())
 
 

@@ -150,43 +150,32 @@ def source_row_counts(spark: SparkSession, sources: dict[str, DataFrame]) -> Dat
     return out
 
 
-# Spark type names reported by schema inference, widened to 64-bit integers.
-_INFERRED_NAMES = {
-    "IntegerType()": "bigint",
-    "LongType()": "bigint",
-    "DoubleType()": "double",
-    "BooleanType()": "boolean",
-    "DateType()": "date",
-    "StringType()": "string",
-}
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+FRACTION = r"^[+-]?([0-9]+[.][0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def infer_schema(spark: SparkSession, path: str, dialect: CsvDialect = COMMA) -> T.StructType:
-    """Column types taken from the data of an unknown file.
+    """Column types of an unknown file, taken from all of its values in one pass.
 
-    Integers widen to ``bigint``; timestamps of whole days read as dates.
-    Spark samples the whole input (``samplingRatio`` 1) in one distributed pass.
+    A column gets the first type that fits every value: ``bigint`` for whole
+    numbers, ``double`` once some have a fraction, ``boolean`` for true and
+    false, ``date`` for days as the dialect writes them.  Anything else is a
+    string, and so is a column without values; empty fields decide nothing.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("sep", dialect.sep)
-        .option("encoding", dialect.encoding)
-        .option("escape", dialect.escape)
-        .option("multiLine", dialect.multi_line)
-        .option("inferSchema", True)
-        .option("preferDate", True)
-        .option("dateFormat", dialect.date_format)
-        .csv(path)
-    )
-    fields = []
-    for f in df.schema.fields:
-        dt = f.dataType
-        if isinstance(dt, (T.IntegerType, T.ShortType, T.ByteType)):
-            dt = T.LongType()
-        elif isinstance(dt, T.DecimalType):
-            dt = T.DoubleType()
-        fields.append(T.StructField(f.name, dt))
-    return T.StructType(fields)
+    text = _text_reader(spark, dialect).csv(path)
+    places = text.toDF(*(f"c{i}" for i in range(len(text.columns))))
+    whole = lambda c: c.rlike(WHOLE_NUMBER) & c.try_cast("bigint").isNotNull()
+    fits = {
+        T.LongType(): whole,
+        T.DoubleType(): lambda c: whole(c) | c.rlike(FRACTION),
+        T.BooleanType(): lambda c: F.lower(c).isin("true", "false"),
+        T.DateType(): lambda c: F.try_to_date(c, dialect.date_format).isNotNull(),
+    }
+    value = lambda name: F.when(~F.col(name).isin("", *dialect.null_tokens), F.col(name))
+    tests = [F.bool_and(F.when(value(c).isNotNull(), fit(F.col(c)))) for c in places.columns for fit in fits.values()]
+    answers = iter(places.agg(*(test.alias(f"t{i}") for i, test in enumerate(tests))).first())
+    chosen = [next((kind for kind, fit in [(k, next(answers)) for k in fits] if fit), T.StringType()) for _ in places.columns]
+    return T.StructType([T.StructField(name, kind) for name, kind in zip(text.columns, chosen)])
 
 
 def inferred_types(spark: SparkSession, named_paths: dict[str, str], dialect: CsvDialect = COMMA) -> DataFrame:
@@ -194,9 +183,6 @@ def inferred_types(spark: SparkSession, named_paths: dict[str, str], dialect: Cs
     rows = []
     for source, path in named_paths.items():
         for f in infer_schema(spark, path, dialect).fields:
-            rows.append((source, f.name, _type_name(f.dataType)))
+            rows.append((source, f.name, f.dataType.simpleString()))
     return spark.createDataFrame(rows, "source_name string, column_name string, inferred_type string")
 
-
-def _type_name(dt: T.DataType) -> str:
-    return _INFERRED_NAMES.get(repr(dt), dt.simpleString())

@@ -69,12 +69,13 @@ def test_stock_sums_agree(spark, sf_small):
 
 def test_label_variants_fold_case_accents_and_spaces(spark):
     # Made-up labels for the test.
-    rows = [("LIVRÉ ",), ("livre",), ("en  retard",), ("Livré",), ("annulé",), ("livré",), (None,)]
+    rows = [("LIVRÉ ",), ("livre",), ("en  retard",), ("Livré",), ("annulé",), ("livré",), (None,),
+            ("livre\u0301\ufe0f",), ("li\u034fvré",), ("livré\u20dd",)]
     raw = spark.createDataFrame(rows, "statut_livraison string")
     out = {r.label: r.folded_match for r in quality.label_variants(
         raw, "livraison", "statut_livraison", ("livré", "en retard", "en transit")).collect()}
     assert out == {"LIVRÉ ": "livré", "livre": "livré", "en  retard": "en retard", "Livré": "livré",
-                   "annulé": None}
+                   "annulé": None, "livre\u0301\ufe0f": "livré", "li\u034fvré": "livré", "livré\u20dd": "livré"}
 
 
 OPERATOR_KEYS = [

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from supplymart.operators.checks import table_presence
 from supplymart.plans.context import new_job_space
+from supplymart.sinks import jdbc
 from supplymart.sinks.jdbc import jdbc_query, jdbc_read, jdbc_replace_rows
 from supplymart.sinks.publish import PublishError, publish_dataset, publish_named_tables
 from supplymart.sinks.warehouse import SchemaDriftError
@@ -106,3 +107,41 @@ def test_database_evaluates_a_query(spark):
     assert jdbc_query(spark, url, 'SELECT SUM("n") AS "total" FROM t WHERE "n" > 1').collect() == [(5,)]
     with pytest.raises(Exception, match="MISSING"):
         jdbc_query(spark, url, "SELECT * FROM missing").collect()
+
+
+def test_parallel_reads_leave_no_row_out(spark):
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:8]};create=true"
+    rows = [(f"P{i}", i) for i in range(40)] + [(None, -1), ("", -2), ("P1x", -3), ("é", -4)]
+    jdbc_replace_rows(spark.createDataFrame(rows, "k string, n long"), url, "t")
+    back = jdbc_read(spark, url, "t", split_by="k")
+    assert back.rdd.getNumPartitions() == 11 and sorted(r.n for r in back.collect()) == sorted(n for _, n in rows)
+    part = jdbc_query(spark, url, 'SELECT "k", "n" FROM t WHERE "n" < 0', split_by="k")
+    assert sorted(r.n for r in part.collect()) == [-4, -3, -2, -1]
+
+
+def test_stopped_load_with_a_repeated_task_stores_each_row_once(spark, monkeypatch):
+    """The database commits batch by batch; a stop between two of them is made up by a failing commit."""
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:8]};create=true"
+    frame = spark.range(0, 2300, 1, 2).selectExpr("concat('r', id) AS k", "id AS n")
+    jdbc_replace_rows(frame.limit(5), url, "t")
+    landed = jdbc._with_origin(frame, 100)
+    again = landed.where("load__task = 0").withColumn("load__attempt", F.col("load__attempt") - 1)
+    landed.union(again).write.jdbc(url, "t__landing")  # task 0 had committed once before it was lost
+    run, inserts = jdbc._execute, []
+
+    def stopping(connection, statement):
+        inserts.append(statement.startswith("INSERT"))
+        if sum(inserts) == 8:
+            raise ConnectionError("stopped")
+        run(connection, statement)
+
+    monkeypatch.setattr(jdbc, "_execute", stopping)
+    with jdbc.database_connection(spark, url) as connection:
+        run(connection, "DELETE FROM t")
+        with pytest.raises(ConnectionError):
+            jdbc.move_batches(spark, connection, url, "t__landing", "t", ["k", "n"])
+    assert jdbc_read(spark, url, "t").count() == 700
+    monkeypatch.setattr(jdbc, "_execute", run)
+    with jdbc.database_connection(spark, url) as connection:
+        assert jdbc.move_batches(spark, connection, url, "t__landing", "t", ["k", "n"]) == 24 - 7
+    assert sorted(r.n for r in jdbc_read(spark, url, "t").collect()) == list(range(2300))

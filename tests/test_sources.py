@@ -101,3 +101,21 @@ def test_scan_keeps_row_order_and_reads_only_what_is_asked(spark, sf_small):
     names = read_source(spark, sf_small, "produit").select("id_produit")
     assert "Exchange" not in names._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<id_produit:string>" in names._jdf.queryExecution().executedPlan().toString()
+
+
+def test_types_follow_the_values_alone(spark, tmp_path):
+    columns = {
+        "code": ["10D", "20F", "3"], "moment": ["2024-01-01 10:00:00", "2024-01-02 11:30:00", ""], "day": ["2024-02-29", "", "2023-01-31"],
+        "no_day": ["2024-02-30", "2024-01-01", ""], "whole": ["-5", "+7", "9000000000"], "mixed": ["1", "2.5", ".5e-3"],
+        "flag": ["true", "FALSE", ""], "long_id": ["12345678901234567890", "1", "2"], "name": ["NaN", "Infinity", "1"], "empty": ["", "", ""],
+        "spaced": [" 1", "2", "3"],
+    }
+    path = tmp_path / "unknown.csv"
+    path.write_text("\n".join([",".join(columns), *(",".join(row) for row in zip(*columns.values()))]) + "\n")
+    found = {r.column_name: r.inferred_type for r in csv.inferred_types(spark, {"u": str(path)}).collect()}
+    assert found == {
+        "code": "string", "moment": "string", "day": "date", "no_day": "string", "whole": "bigint", "mixed": "double",
+        "flag": "boolean", "long_id": "string", "name": "string", "empty": "string", "spaced": "string",
+    }
+    path.write_text("a,b\n")
+    assert [f.dataType.simpleString() for f in csv.infer_schema(spark, str(path)).fields] == ["string", "string"]
