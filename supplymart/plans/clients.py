@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from supplymart.functions.dates import month_start
 from supplymart.plans import facts
+from supplymart.plans.history import added_rows_table
 from supplymart.plans.staging import CLEANED_TABLES_SQL, cleaned
 from supplymart.sinks.publish import publish_dataset, target_path
 from supplymart.sinks.warehouse import Warehouse
@@ -34,10 +35,10 @@ def erase_clients(warehouse: Warehouse, target: str, clients: DataFrame, fmt: st
 
     ``stg_livraison`` loses their rows, ``fact_livraison`` is built anew from
     the rest and published again, so its totals leave them out too.  Earlier
-    versions of both tables are then deleted, as far as ``warehouse`` wrote
-    them; folders of other runs stay, see :meth:`Warehouse.foreign_versions`.
-    A stopped run is finished by running it again.  Returns the rows removed
-    and left per changed table and destination.
+    rows of both tables, and the copy of the last rows appended, are then
+    emptied in the store, whichever run wrote them.  A stopped run is finished
+    by running it again.  Returns the rows removed and left per changed table
+    and destination.
     """
     spark = warehouse.spark
     published = lambda: spark.read.format(fmt).load(target_path(target, "fact_livraison")).count()
@@ -48,8 +49,12 @@ def erase_clients(warehouse: Warehouse, target: str, clients: DataFrame, fmt: st
     fact = facts.fact_livraison(*(warehouse.read(name) for name in ("stg_livraison", "dim_entrepot", "dim_produit")))
     warehouse.replace_rows("fact_livraison", fact)
     publish_dataset({"fact_livraison": warehouse.read("fact_livraison")}, target, fmt)
-    for name in ("stg_livraison", "fact_livraison"):
-        warehouse.retire_versions(name)
+    added = added_rows_table("stg_livraison")
+    if warehouse.exists(added):
+        warehouse.replace_rows(added, warehouse.read(added).limit(0))
+    for name in ("stg_livraison", "fact_livraison", added):
+        if warehouse.exists(name):
+            warehouse.forget_earlier_rows(name)
     changed = [("stg_livraison", "stored"), ("fact_livraison", "stored"), ("fact_livraison", "published")]
     rows = [(*where, old - new, new) for where, old, new in zip(changed, before, sizes())]
     return spark.createDataFrame(rows, "table_name string, destination string, rows_removed bigint, rows_left bigint")

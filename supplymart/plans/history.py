@@ -89,6 +89,11 @@ def new_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return incoming.join(stored, _null_safe_on(incoming, stored, incoming.columns), "left_anti")
 
 
+def added_rows_table(table: str) -> str:
+    """The stored copy of the rows that the last append added to a table."""
+    return f"{table}__added"
+
+
 def append_new_rows(warehouse: Warehouse, table: str, batch: DataFrame, compare: list[str] | None = None) -> DataFrame:
     """Adds the batch rows not yet stored; stored rows are never rewritten.
 
@@ -103,9 +108,10 @@ def append_new_rows(warehouse: Warehouse, table: str, batch: DataFrame, compare:
     stored = warehouse.read(table)
     incoming = batch.dropDuplicates(cols)
     added = incoming.join(stored, _null_safe_on(incoming, stored, cols), "left_anti")
-    warehouse.replace_rows(f"{table}__added", added)
-    warehouse.append_rows(table, warehouse.read(f"{table}__added"))
-    return warehouse.read(f"{table}__added")
+    copy = added_rows_table(table)
+    warehouse.replace_rows(copy, added)
+    warehouse.append_rows(table, warehouse.read(copy))
+    return warehouse.read(copy)
 
 
 def keep_first_loads(warehouse: Warehouse, table: str) -> None:

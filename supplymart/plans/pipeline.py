@@ -56,6 +56,13 @@ class RefreshSettings:
         if missing:
             raise MissingSettingError(f"refresh settings missing: {', '.join(missing)}")
 
+    def sources(self, spark: SparkSession) -> Mapping[str, DataFrame]:
+        if self.source_reader is not None:
+            return self.source_reader(spark, self.source_dir)
+        from supplymart.sources.tables import read_sources
+
+        return read_sources(spark, self.source_dir)
+
 
 def stage_source(
     warehouse: Warehouse, table_name: str, raw: DataFrame, source_name: str, load_date: dt.date
@@ -202,19 +209,59 @@ def full_refresh(spark: SparkSession, settings: RefreshSettings) -> DataFrame:
     """
     settings.check()
     wh = settings.warehouse
-    load_date = settings.load_date or dt.date.today()
-    if settings.source_reader is not None:
-        sources = settings.source_reader(spark, settings.source_dir)
-    else:
-        from supplymart.sources.tables import read_sources
-
-        sources = read_sources(spark, settings.source_dir)
-    stage_tables(spark, sources, wh, load_date)
+    wh.begin_state()
+    stage_tables(spark, settings.sources(spark), wh, settings.load_date or dt.date.today())
     build_facts(spark, wh)
     publish_dataset({n: wh.read(n) for n in PUBLISHED_TABLES}, settings.publish_target, settings.publish_format)
     return refresh_counts(spark, wh, settings.publish_target, settings.publish_format)
 
 
+def checked_refresh(spark: SparkSession, settings: RefreshSettings, min_share: float = 0.5) -> DataFrame:
+    """A full refresh that takes effect only if every table passes its check.
+
+    All eight tables are built beside the current ones, the facts from the new
+    staging rows.  A table passes if it has rows, at least ``min_share`` of
+    those its stored table holds.  If one fails, readers keep all earlier rows,
+    stored and published.  Returns each table's rows before, built and after.
+    """
+    settings.check()
+    wh = settings.warehouse
+    wh.begin_state()
+    load_date = settings.load_date or dt.date.today()
+    before = {name: wh.row_count(name) if wh.exists(name) else 0 for name in STORED_TABLES}
+    sources = settings.sources(spark)
+    staged = _concurrently(
+        {t: (lambda s=s, t=t: write_source(wh, t, sources[s], s, load_date)) for s, t in schemas.CLEANED_NAMES.items()}, 5
+    )
+    written = {name: rows for name, (rows, _) in staged.items()}
+    built = {name: counts.rows_out for name, (_, counts) in staged.items()}
+    plans = fact_plans_from(lambda name: wh.read_written(written[name]))
+    for name, (rows, count) in _concurrently({n: (lambda n=n, p=p: _write_counted(wh, n, p)) for n, p in plans.items()}, 3).items():
+        written[name], built[name] = rows, count
+    passed = {name: built[name] > 0 and built[name] >= min_share * before[name] for name in STORED_TABLES}
+    if all(passed.values()):
+        for name in STORED_TABLES:
+            wh.publish_rows(written[name])
+        publish_dataset({n: wh.read(n) for n in PUBLISHED_TABLES}, settings.publish_target, settings.publish_format)
+    after = built if all(passed.values()) else before
+    rows = [(n, before[n], built[n], passed[n], after[n]) for n in STORED_TABLES]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_built bigint, passed boolean, rows_after bigint")
+
+
+def roll_back_refresh(spark: SparkSession, warehouse: Warehouse, target: str, fmt: str = "parquet") -> DataFrame:
+    """Puts all stored and published tables back to their rows before the last refresh.
+
+    Source files are not read.  See :meth:`Warehouse.restore_earlier_state` for
+    when it is refused, as after clients were erased.  Returns each table's
+    rows before and after.
+    """
+    keys = ["table_name", "destination"]
+    before = refresh_counts(spark, warehouse, target, fmt).withColumnRenamed("row_count", "rows_before")
+    warehouse.restore_earlier_state(STORED_TABLES)
+    publish_dataset({n: warehouse.read(n) for n in PUBLISHED_TABLES}, target, fmt)
+    return before.join(refresh_counts(spark, warehouse, target, fmt), keys).select(*keys, "rows_before", "row_count")
+
+
 def incremental_refresh(
     spark: SparkSession, sources: Mapping[str, DataFrame], settings: RefreshSettings
 ) -> DataFrame:
@@ -227,6 +274,7 @@ def incremental_refresh(
     """
     settings.check()
     wh = settings.warehouse
+    wh.begin_state()
     for source_name, table_name in schemas.CLEANED_NAMES.items():
         append_new_rows(wh, table_name, clean_source(sources[source_name], source_name, settings.load_date))
     build_facts(spark, wh)

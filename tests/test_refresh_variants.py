@@ -1,5 +1,6 @@
 """Refreshes that add loads, store into a database, or erase clients."""
 
+import dataclasses
 import datetime as dt
 import uuid
 
@@ -13,6 +14,7 @@ from supplymart.plans import clients, facts, history, pipeline, repairs, staging
 from supplymart.plans.context import new_job_space
 from supplymart.plans.database_refresh import DatabaseRefreshSettings, database_refresh
 from supplymart.sinks.jdbc import jdbc_read
+from supplymart.sinks.warehouse import NoEarlierStateError, Warehouse
 from supplymart.sources.tables import read_sources
 
 
@@ -73,7 +75,6 @@ def test_erased_clients_leave_tables_totals_and_older_versions(spark):
     assert erased == [("fact_livraison", "published", 1, 1), ("fact_livraison", "stored", 1, 1), ("stg_livraison", "stored", 1, 1)]
     assert wh.read("fact_livraison").select("id_client", "nbre_commandes_livre", "quantite_livre").collect() == [("C2", 1, 7)]
     assert spark.read.parquet(f"{wh.location}/stg_livraison/*").count() == 1
-    assert wh.foreign_versions("stg_livraison") == []
     assert all(r.rows_removed == 0 for r in clients.erase_clients(wh, space.publish_target, listed).collect())
 
 
@@ -100,3 +101,57 @@ def test_repaired_tables_need_no_further_repair(spark, sf_small):
     assert repairs.repair_staging_text(wh, staging.cleaned_all(spark, sf_small)).count() > 0
     stored = {**staging.cleaned_all(spark, sf_small), **{t: wh.read(t) for t in ("stg_commandes", "stg_livraison", "stg_mouvements")}}
     assert repairs.text_repairs(stored).isEmpty()
+
+
+def test_erasure_reaches_rows_that_other_runs_stored(spark, sf_small):
+    """Refresh, appended load and erasure each open the store anew."""
+    space = new_job_space(spark, "erasure_runs_test")
+    database, location = space.warehouse.database, space.warehouse.location
+    settings = lambda: pipeline.RefreshSettings(sf_small, Warehouse(spark, database, location), space.publish_target, space.load_date)
+    for run in range(2):
+        pipeline.full_refresh(spark, settings())
+    late = spark.createDataFrame([(-5, "C000000001", "P1", "1/2/2024", "2/2/2024", "3/2/2024", 5, "livré", "E1")], schemas.LIVRAISON)
+    sources = {name: df.limit(0) for name, df in settings().sources(spark).items()} | {"livraison": late}  # a made-up delivery
+    pipeline.incremental_refresh(spark, sources, settings())
+    client = spark.createDataFrame([("C000000001",)], "id_client string")
+    holding = lambda: [
+        name for name in ("stg_livraison", "fact_livraison", "stg_livraison__added")
+        if not spark.read.parquet(f"{location}/{name}/*").join(client, "id_client").isEmpty()
+    ]
+    assert len(holding()) == 3
+    clients.erase_clients(Warehouse(spark, database, location), space.publish_target, client)
+    assert holding() == []
+    with pytest.raises(NoEarlierStateError):
+        pipeline.roll_back_refresh(spark, Warehouse(spark, database, location), space.publish_target)
+
+
+def test_roll_back_once_and_refresh_again(spark, sf_small):
+    space = new_job_space(spark, "rollback_test")
+    wh = space.warehouse
+    settings = pipeline.RefreshSettings(sf_small, wh, space.publish_target, space.load_date)
+    fewer = {name: df.where("quantite > 3") if "quantite" in df.columns else df for name, df in settings.sources(spark).items()}
+    sizes = lambda: {(r.table_name, r.destination): r.row_count for r in pipeline.refresh_counts(spark, wh, space.publish_target).collect()}
+    pipeline.full_refresh(spark, dataclasses.replace(settings, source_reader=lambda *_: fewer))
+    first, orders = sizes(), sorted(wh.read("fact_commandes").collect(), key=str)
+    with pytest.raises(NoEarlierStateError):
+        pipeline.roll_back_refresh(spark, wh, space.publish_target)
+    pipeline.full_refresh(spark, settings)
+    second = sizes()
+    assert second != first
+    pipeline.roll_back_refresh(spark, wh, space.publish_target)
+    assert sizes() == first and sorted(wh.read("fact_commandes").collect(), key=str) == orders
+    pipeline.full_refresh(spark, settings)
+    assert sizes() == second
+
+
+def test_truncated_load_changes_nothing(spark, sf_small):
+    space = new_job_space(spark, "checked_test")
+    settings = pipeline.RefreshSettings(sf_small, space.warehouse, space.publish_target, space.load_date)
+    whole = settings.sources(spark)
+    assert all(r.passed and r.rows_after == r.rows_built for r in pipeline.checked_refresh(spark, settings).collect())
+    before = pipeline.refresh_counts(spark, space.warehouse, space.publish_target).collect()
+    cut = dataclasses.replace(settings, source_reader=lambda *_: {**whole, "commande": whole["commande"].limit(5)})
+    report = {r.table_name: r for r in pipeline.checked_refresh(spark, cut).collect()}
+    assert {n for n, r in report.items() if not r.passed} == {"stg_commandes", "fact_commandes"}
+    assert all(r.rows_after == r.rows_before for r in report.values())
+    assert pipeline.refresh_counts(spark, space.warehouse, space.publish_target).collect() == before
