@@ -1,4 +1,7 @@
 import datetime as dt
+import re
+import time
+from html.parser import HTMLParser
 
 import pandas as pd
 import pytest
@@ -80,4 +83,73 @@ def test_extracts_the_articles_of_generated_pages(spark, sf_small):
     assert len(found) == len(pages)
     for page in pages.itertuples():
         text = found[page.page_id].text
-        assert text and "&copy;" not in text and "track(" not in text and found[page.page_id].n_chars == len(text)
+        assert text == article_text(page.html) and found[page.page_id].n_chars == len(text)
+
+
+class Articles(HTMLParser):
+    """The blocks of a page's article elements, read by the standard library's parser."""
+
+    def __init__(self):
+        super().__init__()
+        self.depth, self.blocks = 0, [""]
+
+    def handle_starttag(self, tag, attrs):
+        self.depth += tag == "article"
+        if tag in ("p", "h1", "article"):
+            self.blocks.append("")
+        elif tag == "br":
+            self.blocks[-1] += " "
+
+    def handle_endtag(self, tag):
+        self.depth -= tag == "article"
+        if tag in ("p", "h1", "article"):
+            self.blocks.append("")
+
+    def handle_data(self, data):
+        if self.depth:
+            self.blocks[-1] += data
+
+
+def article_text(page):
+    parser = Articles()
+    parser.feed(page)
+    return "\n\n".join(" ".join(b.split()) for b in parser.blocks if b.strip())
+
+
+# Pages made up for the tests below.
+STORY = "<h1>Headline</h1>" + "<p>A sentence of the story itself.</p>" * 4
+
+
+@pytest.mark.parametrize("kept", [
+    "".join(f'<div class="elementor-widget"><p>Paragraph {i} of the story.</p></div>' for i in range(4)),
+    '<section id="related-work"><h2>Related work</h2><p>Others wrote about it too.</p></section>',
+    '<section id="sharing"><h2>Sharing</h2><p>Files are shared by all of them.</p></section>',
+    '<section id="notice-periods"><h2>Notice</h2><p>Three months are usual here.</p></section>',
+    '<p>One <big>big</big> <strike>old</strike> <acronym>ABC</acronym> <ruby>字<rt>ji</rt></ruby> <x-y>word</x-y>.</p>',
+])
+def test_articles_stay_whole(kept):
+    for element in ("article", "main"):
+        page = f"<body><nav>Menu</nav><{element}>{STORY}{kept}</{element}><footer>Foot</footer></body>"
+        blocks = html.main_text(page, html.vote(page)).split("\n\n")
+        expected = [" ".join(re.sub("<[^>]*>", "", b).split()) for b in re.split("</?(?:p|h1|h2|div|section)[^>]*>", STORY + kept)]
+        assert blocks == [b for b in expected if b]
+
+
+@pytest.mark.parametrize("dropped", [
+    '<ol class="breadcrumb"><li><a href=/>Home</a><li>News</ol>', '<p class="advert">Buy two cars today and pay for one.</p>',
+    '<ul class="share-buttons"><li><a href=/>Post it</a></ul>', '<ol class="comment-list"><li><p>I liked this story a lot.</p><li>Me too, it was great.</ol>',
+    '<p class="ad">Buy now. <p class="notice">This page moved to another place.</p>', '<div id="td-ad-box"><p>Cheap shoes for all of you.</p></div>',
+    '<form><p>Your address, please.</p></form>', '<p><button>Copy</button></p>', '<div class="related"><a href=/>Another story of today</a></div>',
+])
+def test_clutter_within_articles_is_dropped(dropped):
+    for element in ("article", "main"):
+        page = f"<body><{element}>{STORY}{dropped}<p>The end is here.</p></{element}></body>"
+        assert html.main_text(page, html.vote(page)) == "\n\n".join(["Headline", *["A sentence of the story itself."] * 4, "The end is here."])
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<div>x", '<p title="5" tall">word', "<a href='x", '<b c="', "<svg>", "<button>", "</div>", "<li>a", "<!-", "a<b ", "<p><ul><li>x"])
+def test_broken_megabytes_are_read_within_seconds(piece):
+    page = STORY + piece * (1_000_000 // len(piece))
+    start = time.perf_counter()
+    assert "A sentence of the story itself." in html.main_text(page, html.vote(page))
+    assert time.perf_counter() - start < 30
