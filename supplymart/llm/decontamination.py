@@ -7,10 +7,13 @@ ones.  Wherever the replaced words stand, one mask fits between them, so every
 such part shares a seed with the document; the words around it decide.
 
 Words are lower-cased runs of letters and digits, so case and punctuation do
-not matter.  Defined results: null, empty and short texts hold nothing;
-passages of fewer than eight words are too common to identify a benchmark and
-are not searched; equal passages are searched once, under their smallest id, and
-``with_equal_items`` adds the others.  Only id and text columns are read.
+not matter; in scripts written without spaces each character is a word.
+Passages of fewer than eight words must stand in a document unchanged, and
+those of fewer than five, which any text may hold, must be all of it.
+
+Defined results: null, empty and wordless texts hold nothing, and no text holds
+a wordless passage; equal passages are searched once, under their smallest id,
+and ``with_equal_items`` adds the others.  Only id and text columns are read.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from supplymart.session import shared_dir
 
-LEAST_WORDS = 8
+TOLERANT_WORDS = 8  # shorter passages allow no replaced words
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
 SHORTEST_MASK = min(mask[-1] + 1 for mask in MASKS)
 OVERLAP_WORDS = 15
@@ -31,21 +34,28 @@ WORDS_AROUND = WORDS_BEFORE + OVERLAP_WORDS
 MIN_SHARE = 0.8
 PIECE_WORDS = 128  # texts are searched in pieces, so that the rows of a long one stay short
 SEEDS_PER_BLOCK = 250_000  # benchmark seeds broadcast at once: about 50 MB with their words
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
 
 
 def words_of(text: str) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    apart = F.regexp_replace(F.lower(text), f"({UNSPACED})", " $1 ")
+    return F.array_remove(F.split(F.when(F.col(text).rlike(UNSPACED), apart).otherwise(F.lower(text)), r"[^\p{L}\p{N}]+"), "")
 
 
 def seeds_of(words: str) -> Column:
-    """Seeds at every word, ``len(MASKS)`` for each; near the end they hash the words that are left."""
+    """Seeds at every word, ``len(MASKS)`` for each; near the end they hash the words that are left.
+
+    The first mask takes words one after another, so a short passage shares
+    that seed with all texts that hold it.
+    """
     hashes = F.transform(words, lambda word: F.xxhash64(word))
     seeds = lambda known: F.transform(
-        F.sequence(F.lit(0), F.size(words) - SHORTEST_MASK),
+        F.sequence(F.lit(0), F.greatest(F.size(words) - SHORTEST_MASK, F.lit(0))),
         lambda at: F.array(*(F.xxhash64(F.lit(i), *(F.get(known, at + shift) for shift in mask)) for i, mask in enumerate(MASKS))),
     )
     # The word hashes are bound as a lambda variable, so that they are computed once.
-    return F.when(F.size(words) >= LEAST_WORDS, F.flatten(F.flatten(F.transform(F.array(hashes), seeds))))
+    return F.when(F.size(words) > 0, F.flatten(F.flatten(F.transform(F.array(hashes), seeds))))
 
 
 def pieces_of(words: str) -> Column:
@@ -88,11 +98,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     first = F.floor(F.col("place") / len(MASKS)).cast("int") - F.col("at") + F.col("start")
     equal = lambda i: F.coalesce(F.get("around", i) == F.get("words", first + i), F.lit(False)).cast("int")
     length = F.least(F.size("around"), F.lit(OVERLAP_WORDS))
+    least = F.when(length < TOLERANT_WORDS, length).otherwise(MIN_SHARE * length)
     # Plain comparisons, word by word, so that this first check is compiled together with the join.
-    enough = reduce(Column.__add__, [equal(F.lit(i)) for i in range(WORDS_AROUND)]) >= MIN_SHARE * length
+    enough = reduce(Column.__add__, [equal(F.lit(i)) for i in range(WORDS_AROUND)]) >= least
     overlaps = F.exists(
         F.sequence(F.lit(0), F.size("around") - length),
-        lambda start: F.aggregate(F.sequence(start, start + length - 1), F.lit(0), lambda same, i: same + equal(i)) >= MIN_SHARE * length,
+        lambda start: F.aggregate(F.sequence(start, start + length - 1), F.lit(0), lambda same, i: same + equal(i)) >= least,
     )
     hits = [
         places.join(F.broadcast(seeds.where(F.pmod("seed", F.lit(n_blocks)) == block)), "seed")
