@@ -11,6 +11,11 @@ not matter; in scripts written without spaces each character is a word.
 Passages of fewer than eight words must stand in a document unchanged, and
 those of fewer than five, which any text may hold, must be all of it.
 
+Benchmarks often put one phrase into thousands of items.  Where a seed stands in
+many places of the benchmark, a document must also share one of the rarest words
+around it.  An overlap lacks at most three of a passage's words, so of its four
+rarest one is always there, and no part is missed.
+
 Defined results: null, empty and wordless texts hold nothing, and no text holds
 a wordless passage; equal passages are searched once, under their smallest id,
 and ``with_equal_items`` adds the others.  Only id and text columns are read.
@@ -23,6 +28,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplymart.llm.storage import stored
 from supplymart.session import shared_dir
 
 TOLERANT_WORDS = 8  # shorter passages allow no replaced words
@@ -33,6 +39,7 @@ WORDS_BEFORE = OVERLAP_WORDS - SHORTEST_MASK  # an overlap that holds a seed sta
 WORDS_AROUND = WORDS_BEFORE + OVERLAP_WORDS
 MIN_SHARE = 0.8
 PIECE_WORDS = 128  # texts are searched in pieces, so that the rows of a long one stay short
+COMMON_PLACES = 32  # a seed in more places of the benchmark is looked up together with a word near it
 SEEDS_PER_BLOCK = 250_000  # benchmark seeds broadcast at once: about 50 MB with their words
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 UNSPACED = r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
@@ -79,15 +86,61 @@ def benchmark_seeds(benchmark: DataFrame, id_col: str, text_col: str) -> DataFra
     )
 
 
+def overlap_length() -> Column:
+    """Words of an overlap with the passage around a seed."""
+    return F.least(F.size("around"), F.lit(OVERLAP_WORDS))
+
+
+def least_equal(length: Column) -> Column:
+    """How many words of an overlap must be the same."""
+    return F.when(length < TOLERANT_WORDS, length).otherwise(F.ceil(MIN_SHARE * length)).cast("int")
+
+
+def near_word(shift: Column, word: Column) -> Column:
+    """A seed together with the word that stands ``shift`` words after its place."""
+    return F.xxhash64("seed", shift.cast("int"), word)
+
+
+def near_word_seeds(common: DataFrame) -> DataFrame:
+    """Benchmark places of common seeds by ``near``: the rarest words of each possible overlap around them.
+
+    An overlap has one more word here than it may lack, so it always shares one.
+    """
+    words = common.select("*", F.posexplode("around").alias("i", "word")).withColumn("near", near_word(F.col("start") + F.col("i") - F.col("at"), F.col("word")))
+    ranked = (
+        words.join(words.groupBy("near").agg(F.count("*").alias("places")), "near")
+        .groupBy("seed", "item", "at", "start", "around").agg(F.sort_array(F.collect_list(F.struct("places", "i", "near"))).alias("ranked"))
+    )
+    length = overlap_length()
+    rarest = lambda start: F.slice(F.filter("ranked", lambda w: w["i"].between(start, start + length - 1)), F.lit(1), length - least_equal(length) + 1)
+    chosen = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.size("around") - length), rarest))["near"])
+    return ranked.select(F.explode(chosen).alias("near"), "item", "at", "start", "around")
+
+
+def near_word_places(places: DataFrame) -> DataFrame:
+    """Document places of common seeds, one row for each word near them, with no more text than a check needs."""
+    at = F.floor(F.col("place") / len(MASKS)).cast("int")
+    start = F.greatest(F.lit(0), at - WORDS_BEFORE)
+    near = F.transform(F.col("words"), lambda word, i: near_word(i + F.col("start") - F.col("doc_at"), word))
+    return (
+        places.select("id", "seed", (F.col("piece_start") + start).alias("piece_start"), (F.col("place") - start * len(MASKS)).alias("place"),
+                      at.alias("doc_at"), start.alias("start"), F.slice("words", start + 1, at - start + OVERLAP_WORDS).alias("words"))
+        .select("id", "piece_start", "place", "words", F.explode(near).alias("near"))
+    )
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+                 item_id_col: str = "item_id", item_text_col: str = "text", common_places: int = COMMON_PLACES) -> DataFrame:
     """``(id, items, n_overlaps)`` of each document that holds part of a benchmark passage.
 
     The benchmark is searched in blocks of at most ``SEEDS_PER_BLOCK`` seeds, so
-    what is broadcast stays bounded however many passages there are.
+    what is broadcast stays bounded however many passages there are.  Seeds in
+    more than ``common_places`` places of it, if any, take one more pass.
     """
     shared_dir(docs.sparkSession)
-    seeds = benchmark_seeds(benchmark, item_id_col, item_text_col).checkpoint()
+    all_seeds = benchmark_seeds(benchmark, item_id_col, item_text_col).checkpoint()
+    common = stored(all_seeds.groupBy("seed").count().where(F.col("count") > common_places).select("seed"), "common_seeds")
+    seeds = all_seeds.join(common, "seed", "left_anti")
     n_blocks = max(1, -(-seeds.count() // SEEDS_PER_BLOCK))
     texts = docs.select(F.col(id_col).alias("id"), words_of(text_col).alias("words"))
     pieces = texts.select("id", F.explode_outer(pieces_of("words")).alias("piece")).select("id", "piece.*")
@@ -97,19 +150,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     )
     first = F.floor(F.col("place") / len(MASKS)).cast("int") - F.col("at") + F.col("start")
     equal = lambda i: F.coalesce(F.get("around", i) == F.get("words", first + i), F.lit(False)).cast("int")
-    length = F.least(F.size("around"), F.lit(OVERLAP_WORDS))
-    least = F.when(length < TOLERANT_WORDS, length).otherwise(MIN_SHARE * length)
+    length = overlap_length()
+    least = least_equal(length)
     # Plain comparisons, word by word, so that this first check is compiled together with the join.
     enough = reduce(Column.__add__, [equal(F.lit(i)) for i in range(WORDS_AROUND)]) >= least
     overlaps = F.exists(
         F.sequence(F.lit(0), F.size("around") - length),
         lambda start: F.aggregate(F.sequence(start, start + length - 1), F.lit(0), lambda same, i: same + equal(i)) >= least,
     )
+    candidates = [places.join(F.broadcast(seeds.where(F.pmod("seed", F.lit(n_blocks)) == block)), "seed") for block in range(n_blocks)]
+    if not common.isEmpty():
+        near_seeds = stored(near_word_seeds(all_seeds.join(common, "seed")), "near_word_seeds")
+        candidates.append(near_word_places(places.join(common, "seed")).join(near_seeds, "near"))
     hits = [
-        places.join(F.broadcast(seeds.where(F.pmod("seed", F.lit(n_blocks)) == block)), "seed")
-        .where(enough)
-        .select("id", "item", (F.col("piece_start") + first - F.col("start")).alias("offset"), overlaps.alias("overlaps"))
-        for block in range(n_blocks)
+        found.where(enough).select("id", "item", (F.col("piece_start") + first - F.col("start")).alias("offset"), overlaps.alias("overlaps"))
+        for found in candidates
     ]
     return (
         reduce(DataFrame.union, hits)
