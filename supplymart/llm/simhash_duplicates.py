@@ -7,6 +7,10 @@ block values, and every task joins its share with itself by walking a binary
 trie: pairs of nodes go down together, and a pair is left as soon as its
 prefixes differ in more bits than allowed.
 
+Where very many fingerprints share a pair of block values, at most ``k`` of the
+other bits differ, so of ``k + 1`` equal parts of those one agrees: such a group
+is dealt out once more by each part.  A group is then bounded by the bits left.
+
 Defined results: a null, empty or blank text has the fingerprint zero, which
 links like any other; repeated rows share their fingerprint and component; a
 row without an id names no component but takes that of equal fingerprints.
@@ -26,12 +30,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplymart.llm.components import connected_components
+from supplymart.llm.storage import stored
 from supplymart.session import shared_dir
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 HASHES_AT_ONCE = 1 << 16
+CROWDED = 50_000  # fingerprints that share two block values beyond which their group is split
+PRINTS_AT_ONCE = 1 << 20
 
 
 def fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
@@ -115,34 +122,69 @@ def lowest_reachable(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         label = new
 
 
-def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Links ``(a, b)`` between the nodes of close fingerprints (columns ``node``, ``print``; prints distinct).
+def signed_mask(bits: list[int]) -> Column:
+    """A mask of the given bit positions as a signed 64-bit literal."""
+    return F.lit(int(np.array(sum(1 << bit for bit in bits), dtype=np.uint64).view(np.int64))).cast("long")
 
-    Each task links a node to the lowest node it reaches there, so a cluster
-    gives as many rows as it has members, and no link is lost.
-    """
+
+def dealt_fingerprints(prints: DataFrame, max_distance: int, crowded: int = CROWDED) -> DataFrame:
+    """``(block, node, print)``: every two close fingerprints share a block."""
     n_blocks = max_distance + 2
     edges = [64 * i // n_blocks for i in range(n_blocks + 1)]
-    value = [
-        F.shiftrightunsigned("print", 64 - end).bitwiseAND(F.lit((1 << (end - start)) - 1))
-        for start, end in zip(edges, edges[1:])
-    ]
-    keys = F.array(*(F.xxhash64(F.lit(i * n_blocks + j), value[i], value[j]) for i, j in combinations(range(n_blocks), 2)))
+    keys = []
+    for pair in combinations(range(n_blocks), 2):
+        same = [bit for i in pair for bit in range(edges[i], edges[i + 1])]
+        rest = [bit for bit in range(64) if bit not in same]
+        block = F.xxhash64(F.lit(str(pair)), F.col("print").bitwiseAND(signed_mask(same)))
+        parts = [rest[i :: max_distance + 1] for i in range(max_distance + 1)]
+        finer = [F.xxhash64(block, F.lit(i), F.col("print").bitwiseAND(signed_mask(part))) for i, part in enumerate(parts)]
+        keys.append(F.struct(block.alias("block"), F.array(*finer).alias("finer")))
+    dealt = prints.select(F.explode(F.array(*keys)).alias("key"), "node", "print").select("key.*", "node", "print")
+    # Stored, the few crowded blocks are joined by their true size.
+    full = stored(dealt.groupBy("block").count().where(F.col("count") > crowded).select("block", F.lit(True).alias("split")), "crowded_blocks")
+    if full.isEmpty():
+        return dealt.select("block", "node", "print")
+    return dealt.join(full, "block", "left").select(
+        F.explode(F.when(F.col("split"), F.col("finer")).otherwise(F.array("block"))).alias("block"), "node", "print"
+    )
+
+
+def whole_blocks(batches: Iterator[pa.RecordBatch], at_once: int = PRINTS_AT_ONCE) -> Iterator[pa.Table]:
+    """Rows sorted by block in tables of about ``at_once`` rows that keep each block together."""
+    waiting, n_rows = [], 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        block = batch.column("block").to_numpy()
+        if n_rows >= at_once:
+            end = int(np.searchsorted(block, waiting[-1].column("block")[-1].as_py(), side="right"))
+            if end < len(batch):
+                yield pa.Table.from_batches([*waiting, batch.slice(0, end)])
+                waiting, n_rows, batch = [], 0, batch.slice(end)
+        waiting.append(batch)
+        n_rows += len(batch)
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowded: int = CROWDED) -> DataFrame:
+    """Links ``(a, b)`` between the nodes of close fingerprints (columns ``node``, ``print``; prints distinct).
+
+    A node is linked to the lowest node it reaches within its block, so a
+    cluster gives as many rows as it has members, and no link is lost.
+    """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-        if table is None:
-            return
-        block, node, bits = (table[name].to_numpy() for name in ("block", "node", "print"))
-        order = np.lexsort((bits.view(np.uint64), block))
-        block, node, bits = block[order], node[order], bits[order].view(np.uint64)
-        left, right = close_pairs(bits, block, max_distance)
-        lowest = lowest_reachable(len(node), left, right)
-        linked = np.flatnonzero(lowest != np.arange(len(node)))
-        yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[lowest[linked]])], names=["a", "b"])
-
-    dealt = prints.select(F.explode(keys).alias("block"), "node", "print").repartition("block")
-    return dealt.mapInArrow(link, "a long, b long")
+        for table in whole_blocks(batches):
+            block, node, bits = (table[name].to_numpy() for name in ("block", "node", "print"))
+            order = np.lexsort((bits.view(np.uint64), block))
+            block, node, bits = block[order], node[order], bits[order].view(np.uint64)
+            left, right = close_pairs(bits, block, max_distance)
+            lowest = lowest_reachable(len(node), left, right)
+            linked = np.flatnonzero(lowest != np.arange(len(node)))
+            yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[lowest[linked]])], names=["a", "b"])
+
+    return dealt_fingerprints(prints, max_distance, crowded).repartition("block").sortWithinPartitions("block").mapInArrow(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS,

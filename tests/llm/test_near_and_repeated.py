@@ -2,11 +2,12 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 
 from supplymart.llm import repeated_passages as repeats
 from supplymart.llm.components import connected_components
-from supplymart.llm.simhash_duplicates import close_pairs, fingerprint, link_fingerprints, near_duplicates
+from supplymart.llm.simhash_duplicates import close_pairs, dealt_fingerprints, fingerprint, link_fingerprints, near_duplicates, whole_blocks
 
 
 def lowest_label(n, links):
@@ -51,6 +52,27 @@ def test_links_join_what_lies_within_the_distance(spark):
     assert lowest_label(len(prints), links) == lowest_label(len(prints), close)
 
 
+def test_fingerprints_that_agree_in_half_their_bits_spread_out(spark):
+    rng = np.random.default_rng(8)
+    low = rng.integers(0, 1 << 32, 1500, dtype=np.uint64)
+    low = np.concatenate([low, *(low[:500] ^ (np.uint64(1) << np.uint64(a)) ^ (np.uint64(1) << np.uint64(b)) for a, b in ((0, 31), (7, 7), (12, 13)))])
+    prints = np.unique(low | np.uint64(0xA5A5F00F << 32))
+    frame = spark.createDataFrame(list(enumerate(prints.view(np.int64).tolist())), "node long, print long")
+    sizes = {limit: [r["count"] for r in dealt_fingerprints(frame, 2, limit).groupBy("block").count().collect()] for limit in (10_000, 100)}
+    assert max(sizes[10_000]) == len(prints) and max(sizes[100]) < 100
+    links = [tuple(r) for r in link_fingerprints(frame, 2, crowded=100).collect()]
+    near = np.argwhere(np.triu(np.bitwise_count(prints[:, None] ^ prints) <= 2, 1)).tolist()
+    assert len(near) >= 1000 and lowest_label(len(prints), links) == lowest_label(len(prints), near)
+
+
+def test_blocks_stay_whole_in_portions():
+    blocks = np.repeat([1, 2, 5, 9, 12], [3, 1, 7, 2, 4])
+    batches = [pa.RecordBatch.from_arrays([pa.array(part)], names=["block"]) for part in np.split(blocks, [2, 2, 5, 9, 12, 16])]
+    found = [t["block"].to_pylist() for t in whole_blocks(iter(batches), at_once=3)]
+    assert found == [[1] * 3 + [2] + [5] * 7, [9] * 2 + [12] * 4]
+    assert list(whole_blocks(iter([]))) == []
+
+
 def test_components_of_chains_stars_and_nothing(spark):
     links = [(i, i + 1) for i in range(20, 60)] + [(100, i) for i in range(70, 90)] + [(5, 5), (3, 4), (4, 3), (3, 4)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
