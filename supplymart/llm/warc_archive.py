@@ -5,6 +5,8 @@ dictionary, built from a sample of the records; every record follows as a
 frame of its own, so readers can jump to any of them.  Files are written by
 Spark's own text writer, with an empty skippable frame as the line separator:
 they reach any file system Spark knows, and a lost task leaves no half file.
+A task begins a new file, with the dictionary in front, after a set number of
+portions of records, so files stay small enough to be read as one value.
 
 A page whose payload was seen before becomes a revisit record that refers to
 the page with the smallest id.  Defined results: a null payload is empty; a
@@ -35,6 +37,8 @@ SEPARATOR = "P*M\x18\x00\x00\x00\x00"
 DICTIONARY_BYTES = 112_640
 SAMPLE_PAGES = 1_000
 SAMPLE_CHARS = 32_768
+PORTION_BYTES = 1 << 20  # a compressed record above this size is a portion of its own
+PORTIONS_PER_FILE = 64
 RECORD_ID = "<urn:x-page:{}>"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -94,8 +98,22 @@ def sample_dictionary(pages: DataFrame, date: str) -> bytes:
     return train_dictionary([warc_record(r["page_id"], r["url"], r["html"].encode(), date, None) for r in sorted(sample, key=str)])
 
 
-def write_archives(pages: DataFrame, path: str, captured: dt.datetime | None = None) -> None:
-    """Writes ``pages`` (page_id, url, html) as one archive file per task into ``path``."""
+def portions(records: Iterator[bytes], size: int) -> Iterator[bytes]:
+    """Records joined by the separator into portions of at most ``size`` bytes, or of one longer record."""
+    waiting, n_bytes = [], 0
+    for record in records:
+        added = len(record) + len(SEPARATOR)
+        if waiting and n_bytes + added > size:
+            yield SEPARATOR.encode().join(waiting)
+            waiting, n_bytes = [], 0
+        waiting.append(record)
+        n_bytes += added
+    if waiting:
+        yield SEPARATOR.encode().join(waiting)
+
+
+def write_archives(pages: DataFrame, path: str, captured: dt.datetime | None = None, portion_bytes: int = PORTION_BYTES) -> None:
+    """Writes ``pages`` (page_id, url, html) into ``path``, in archive files of at most ``PORTIONS_PER_FILE`` portions."""
     date = (captured or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select("page_id", "url", "html")
     dictionary = sample_dictionary(pages, date)
@@ -103,22 +121,22 @@ def write_archives(pages: DataFrame, path: str, captured: dt.datetime | None = N
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compressor = zstandard.ZstdCompressor(level=3, dict_data=shared, write_checksum=True)
-        lead = [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary]
-        for batch in batches:
-            rows = zip(*(batch.column(name).to_pylist() for name in ("page_id", "url", "html", "first_id")))
-            records = [
-                compressor.compress(warc_record(page, url, (html or "").encode(), date, None if page == first else first))
-                for page, url, html, first in rows
-            ]
-            if records:
-                yield pa.RecordBatch.from_arrays([pa.array(lead + records, pa.binary())], names=["frame"])
-                lead = []
+        lead = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
+        rows = (row for batch in batches for row in zip(*(batch.column(name).to_pylist() for name in ("page_id", "url", "html", "first_id"))))
+        records = (
+            compressor.compress(warc_record(page, url, (html or "").encode(), date, None if page == first else first))
+            for page, url, html, first in rows
+        )
+        for place, portion in enumerate(portions(records, portion_bytes)):
+            frame = portion if place % PORTIONS_PER_FILE else lead + portion
+            yield pa.RecordBatch.from_arrays([pa.array([frame], pa.binary())], names=["frame"])
 
     digest = F.sha1(F.coalesce("html", F.lit("")))
     # The first page of each payload is found by grouping, then joined: Spark can split a payload with very many copies.
     firsts = pages.groupBy(digest.alias("digest")).agg(F.min("page_id").alias("first_id"))
     archived = pages.withColumn("digest", digest).join(firsts, "digest")
-    archived.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path)
+    written = archived.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string")).write
+    written.option("lineSep", SEPARATOR).option("maxRecordsPerFile", PORTIONS_PER_FILE).text(path)
 
 
 def archive_records(content: bytes) -> Iterator[tuple]:

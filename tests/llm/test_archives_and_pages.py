@@ -5,6 +5,7 @@ from html.parser import HTMLParser
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from supplymart.llm import html_extraction as html
 from supplymart.llm import warc_archive as warc
@@ -29,6 +30,17 @@ def test_archives_round_trip(spark):
     assert found == expected
 
 
+def test_archive_files_stay_below_a_set_size(spark):
+    # Pages of random digits made up for the test: they hardly compress.
+    pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.sha2(F.col("id").cast("string"), 512), 2).alias("html"))
+    path = job_space(spark, "archive_test")
+    warc.write_archives(pages.coalesce(1), path, portion_bytes=2000)
+    sizes = [r.length for r in spark.read.format("binaryFile").load(path).select("length").collect()]
+    assert len(sizes) > 3 and max(sizes) <= warc.PORTIONS_PER_FILE * 2000 + warc.DICTIONARY_BYTES + 8
+    found = warc.read_archives(spark, path)
+    assert sorted(r.page_id for r in found.collect()) == list(range(3000))
+
+
 def test_empty_page_table_gives_no_records(spark):
     path = job_space(spark, "archive_test")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
