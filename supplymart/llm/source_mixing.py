@@ -100,10 +100,11 @@ def plan_mix(sized: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, total_
         .join(targets.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
         .select("t.*", "range", "start", "range_size", "range_key")
     )
+    some = F.col("extra") > 0  # without it, texts of no words would be taken once more than the epochs allow
     fits = F.col("start") + F.col("range_size") <= F.col("extra")
-    whole = starts.groupBy("source", "source_size", "target", "epochs").agg(F.max(F.when(fits, F.col("range_key"))).alias("last_key"))
+    whole = starts.groupBy("source", "source_size", "target", "epochs").agg(F.max(F.when(some & fits, F.col("range_key"))).alias("last_key"))
     # One range of a source ends the budget; only its documents are put in order.
-    split = starts.where(~fits & (F.col("start") <= F.col("extra")))
+    split = starts.where(some & ~fits & (F.col("start") <= F.col("extra")))
     in_range = Window.partitionBy("d.source").orderBy("key", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("start") + F.coalesce(F.sum("size").over(in_range), F.lit(0))
     last = (
