@@ -55,3 +55,12 @@ def test_lead_time_counts_calendar_days(spark):
         [(dt.datetime(2024, 1, 1, 23, 59), dt.datetime(2024, 1, 2, 0, 1))], "a timestamp, b timestamp"
     )
     assert df.select(days_between(F.to_date("a"), F.to_date("b"))).first()[0] == 1
+
+
+def test_rows_are_dealt_out_before_they_are_compared(spark):
+    rows = spark.createDataFrame([("a", 0.0), ("a", -0.0), ("a", 0.0), ("b", 1.0), (None, 1.0), (None, 1.0)], "k string, v double")
+    distinct = drop_duplicate_rows(rows)
+    assert sorted((r.k or "", abs(r.v)) for r in distinct.collect()) == [("", 1.0), ("a", 0.0), ("b", 1.0)]
+    # The task that reads a file holds none of its rows: nothing is aggregated below the shuffle.
+    plan = drop_duplicate_rows(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
