@@ -83,3 +83,16 @@ def test_anomaly_alerts_once(spark):
     alerts = spark.read.parquet(f"{space.scratch}/alerts")
     assert alerts.count() == 1
     assert alerts.select(F.col("anomaly")).first()[0] == "Anomalies_livraisons"
+
+
+def test_state_is_kept_on_disk_whatever_the_session_uses(spark):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    space = new_job_space(spark, "state_test")
+    drop_file(spark, MOVES, f"{space.scratch}/incoming", "b1")
+    cleaned = cleaned_stream(source_stream(spark, f"{space.scratch}/incoming/*", "mouvement"), "mouvement", LOAD)
+    running = jobs.start_file_sink(cleaned, f"{space.scratch}/sink", f"{space.scratch}/checkpoint")
+    running.awaitTermination()
+    state = running.recentProgress[0].stateOperators[0]
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert spark.conf.get(setting, None) == before
