@@ -55,3 +55,11 @@ def test_overdue_alerts_need_no_further_event_and_come_once(spark):
         jobs.start_file_sink(jobs.overdue_deliveries(stream, max_days=2), sink, f"{space.scratch}/checkpoint").awaitTermination()
     alerts = sorted((r.id_commande, r.dispatched_on, r.due_date) for r in spark.read.parquet(sink).collect())
     assert alerts == [(1, day(1), day(3)), (3, day(1), day(3)), (6, day(5), day(7))]
+
+
+def test_overdue_alerts_run_no_python_for_each_delivery(spark, tmp_path):
+    incoming = str(tmp_path / "incoming")
+    frame = spark.createDataFrame([(1, "E1", "dispatch", dt.date(2024, 3, 1))], "id_commande long, entrepot_source string, event string, event_date date")
+    frame.write.parquet(incoming)
+    alerts = jobs.overdue_deliveries(spark.readStream.schema(frame.schema).parquet(incoming))
+    assert alerts.isStreaming and "Pandas" not in alerts._jdf.queryExecution().analyzed().toString()
