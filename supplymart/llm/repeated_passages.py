@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 50
 PIECE = 16
-BYTES_AT_ONCE = 1 << 22  # passages compared in one suffix array
+BYTES_AT_ONCE = 1 << 20  # passages compared in one suffix array
 TEXT_AT_ONCE = 1 << 23  # bytes of whole texts that a task takes apart together
 
 
@@ -153,16 +153,38 @@ def passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", "doc_id", "start", "stop", "passage"])
 
 
-def order_by_window(text: np.ndarray) -> np.ndarray:
-    """The rank of the 50 bytes from each position among all of them: a suffix array's order cut off at that depth."""
-    padded = np.concatenate((text, np.zeros(2 * WINDOW, np.uint8))).tobytes()
-    rank = np.unique(np.ndarray((len(text) + WINDOW,), dtype=">u8", buffer=padded, strides=(1,)).astype(np.uint64), return_inverse=True)[1]
-    depth = 8
-    while depth < WINDOW:
-        step = min(depth, WINDOW - depth)
-        rank = np.unique(rank[:-step] * len(padded) + rank[step:], return_inverse=True)[1]
-        depth += step
-    return rank[: len(text)]
+def ranked(high: np.ndarray, low: np.ndarray | None = None) -> np.ndarray:
+    """The rank of each number, or pair of numbers, among the distinct ones.
+
+    Where number and position fit into 64 bits together, they are sorted as one
+    plain number, which is several times faster than sorting positions by number.
+    """
+    key, bits = high.astype(np.uint64), int(high.max(initial=0)).bit_length()
+    if low is not None:
+        low_bits = int(low.max(initial=0)).bit_length()
+        key, bits = key << np.uint64(low_bits) | low.astype(np.uint64), bits + low_bits
+    place_bits = np.uint64(len(key).bit_length())
+    if bits + place_bits <= 64:
+        key = np.sort(key << place_bits | np.arange(len(key), dtype=np.uint64))
+        order = (key & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)
+        key >>= place_bits
+    else:
+        order = np.argsort(key)
+        key = key[order]
+    rank = np.empty(len(key), dtype=np.int64)
+    rank[order] = np.cumsum(np.concatenate(([False], key[1:] != key[:-1]))[: len(key)])
+    return rank
+
+
+def order_by_window(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The rank of the 50 bytes from each start among all of them: a suffix array's order cut off at that depth."""
+    padded = np.concatenate((text, np.zeros(WINDOW, np.uint8))).tobytes()
+    depth = 5
+    rank = ranked(np.ndarray((len(text),), dtype=">u8", buffer=padded, strides=(1,)) >> np.uint64(64 - 8 * depth))
+    while 2 * depth < WINDOW:
+        rank = ranked(rank[:-depth], rank[depth:])
+        depth *= 2
+    return ranked(rank[starts], rank[starts + WINDOW - depth])
 
 
 def repeated_spans(doc: np.ndarray, start: np.ndarray, passages: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,8 +194,10 @@ def repeated_spans(doc: np.ndarray, start: np.ndarray, passages: list[bytes]) ->
     owner = np.repeat(np.arange(len(passages)), size - WINDOW + 1)
     n_before = np.cumsum(size - WINDOW + 1) - (size - WINDOW + 1)
     place = np.arange(len(owner)) - n_before[owner]
-    rank = order_by_window(np.frombuffer(b"".join(passages), np.uint8))[offset[owner] + place]
-    held = first_holder(rank, doc[owner])[0] < doc[owner]
+    rank = order_by_window(np.frombuffer(b"".join(passages), np.uint8), offset[owner] + place)
+    lowest = np.full(len(rank), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, rank, doc[owner])
+    held = lowest[rank] < doc[owner]
     owner, place = owner[held], place[held]
     breaks = np.concatenate(([True], (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1))) if len(owner) else np.zeros(0, bool)
     lead = np.flatnonzero(breaks)

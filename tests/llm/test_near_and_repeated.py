@@ -121,3 +121,14 @@ def test_removed_digest_on_generated_texts(spark, sf_small):
     expected = brute_kept(dict(zip(docs.doc_id, docs.text)))
     got = {r.doc_id: r.kept_sha256 for r in repeats.run_repeated_passages(spark, sf_small).collect()}
     assert got == {i: hashlib.sha256(k).hexdigest() for i, k in expected.items()}
+
+
+def test_windows_are_ranked_by_their_bytes():
+    text = np.random.default_rng(3).integers(0, 2, 900).astype(np.uint8)
+    text[500:800] = text[100:400]
+    starts = np.arange(0, 900 - repeats.WINDOW + 1, 3)
+    windows = [text[s : s + repeats.WINDOW].tobytes() for s in starts]
+    places = {window: i for i, window in enumerate(sorted(set(windows)))}
+    assert repeats.order_by_window(text, starts).tolist() == [places[w] for w in windows]
+    # Numbers too large to be sorted together with their positions keep their order as well.
+    assert repeats.ranked(np.array([2**63, 5, 2**63, 7], dtype=np.uint64)).tolist() == [2, 0, 2, 1]
