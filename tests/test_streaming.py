@@ -96,3 +96,20 @@ def test_state_is_kept_on_disk_whatever_the_session_uses(spark):
     state = running.recentProgress[0].stateOperators[0]
     assert any(name.startswith("rocksdb") for name in state.customMetrics)
     assert spark.conf.get(setting, None) == before
+
+
+def test_state_has_no_more_parts_than_the_cores_can_use(spark):
+    parts = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(parts)
+    space = new_job_space(spark, "parts_test")
+    drop_file(spark, MOVES, f"{space.scratch}/incoming", "b1")
+    cleaned = cleaned_stream(source_stream(spark, f"{space.scratch}/incoming/*", "mouvement"), "mouvement", LOAD)
+    most = jobs.STATE_PARTS_PER_CORE * spark.sparkContext.defaultParallelism
+    try:
+        spark.conf.set(parts, str(most + 5))
+        running = jobs.start_file_sink(cleaned, f"{space.scratch}/sink", f"{space.scratch}/checkpoint")
+        assert spark.conf.get(parts) == str(most + 5)
+    finally:
+        spark.conf.set(parts, before)
+    running.awaitTermination()
+    assert running.recentProgress[0].stateOperators[0].numShufflePartitions == most
