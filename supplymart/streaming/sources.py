@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplymart import schemas
@@ -21,13 +21,17 @@ def source_stream(
     return reader.load(incoming)
 
 
-def cleaned_stream(stream: DataFrame, source_name: str, load_date: dt.date | None = None) -> DataFrame:
+def cleaned_stream(
+    stream: DataFrame, source_name: str, load_date: dt.date | None = None, wanted: Column | None = None
+) -> DataFrame:
     """Arriving rows cleaned as their staging table is: dates read, incomplete rows
     dropped, a row equal to any earlier one (in this batch or before) dropped.
 
     Deduplication keeps the distinct rows seen so far as streaming state, which
     the checkpoint carries across restarts; use the RocksDB state store for
-    large inputs.
+    large inputs.  A job that needs only ``wanted`` rows says so here: equal rows
+    are all wanted or all not, so the others need no state.
     """
-    prepared = prepare_source(stream, source_name).na.drop(how="any").dropDuplicates()
-    return prepared.withColumn(schemas.LOAD_DATE_COLUMN, F.lit(load_date or dt.date.today()))
+    complete = prepare_source(stream, source_name).na.drop(how="any")
+    distinct = (complete if wanted is None else complete.where(wanted)).dropDuplicates()
+    return distinct.withColumn(schemas.LOAD_DATE_COLUMN, F.lit(load_date or dt.date.today()))

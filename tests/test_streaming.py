@@ -113,3 +113,14 @@ def test_state_has_no_more_parts_than_the_cores_can_use(spark):
         spark.conf.set(parts, before)
     running.awaitTermination()
     assert running.recentProgress[0].stateOperators[0].numShufflePartitions == most
+
+
+def test_only_wanted_rows_enter_the_state(spark):
+    space = new_job_space(spark, "wanted_test")
+    rows = [(i, "C1", "P1", "1/1/2024", "2/1/2024", "3/1/2024", q, "livré", "E1") for i, q in enumerate([5, -2, 8, 0])]
+    spark.createDataFrame(rows + rows, schemas.LIVRAISON).write.parquet(f"{space.scratch}/incoming")
+    stream = cleaned_stream(source_stream(spark, f"{space.scratch}/incoming", "livraison"), "livraison", LOAD, jobs.is_anomaly())
+    running = jobs.start_file_sink(jobs.anomaly_alerts(stream), f"{space.scratch}/alerts", f"{space.scratch}/ck")
+    running.awaitTermination()
+    assert [r.id_commande for r in spark.read.parquet(f"{space.scratch}/alerts").collect()] == [1]
+    assert running.recentProgress[0].stateOperators[0].numRowsUpdated == 1
