@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -124,3 +125,34 @@ def test_only_wanted_rows_enter_the_state(spark):
     running.awaitTermination()
     assert [r.id_commande for r in spark.read.parquet(f"{space.scratch}/alerts").collect()] == [1]
     assert running.recentProgress[0].stateOperators[0].numRowsUpdated == 1
+
+
+def test_a_merged_batch_is_computed_once(spark, monkeypatch):
+    space = new_job_space(spark, "merge_test")
+    drop_file(spark, MOVES, f"{space.scratch}/incoming", "b1")
+    kept, merge = [], jobs.merge_by_key
+    monkeypatch.setattr(jobs, "merge_by_key", lambda *args: (kept.append(args[2].storageLevel.useDisk), merge(*args)))
+    cleaned = cleaned_stream(source_stream(spark, f"{space.scratch}/incoming/*", "mouvement"), "mouvement", LOAD)
+    jobs.start_keyed_merge(jobs.stock_balance_updates(cleaned), space.warehouse, "balance", jobs.PAIR,
+                           f"{space.scratch}/ck").awaitTermination()
+    assert kept and all(kept)
+
+
+def test_a_load_in_one_go_leaves_state_files_that_any_later_run_takes_over(spark):
+    space = new_job_space(spark, "handover_test")
+    incoming, sink, checkpoint = (f"{space.scratch}/{name}" for name in ("incoming", "sink", "ck"))
+
+    def start(available_now):
+        cleaned = cleaned_stream(source_stream(spark, f"{incoming}/*", "mouvement"), "mouvement", LOAD)
+        return jobs.start_file_sink(cleaned, sink, checkpoint, available_now, None if available_now else "0 seconds")
+
+    drop_file(spark, MOVES[:3], incoming, "b1")
+    start(True).awaitTermination()
+    assert list(Path(checkpoint).rglob("*.zip")) and not list(Path(checkpoint).rglob("*.changelog"))
+    drop_file(spark, MOVES[1:], incoming, "b2")
+    steady = start(False)
+    steady.processAllAvailable()
+    steady.stop()
+    drop_file(spark, MOVES + [("P3", "E1", "stockage", 1, "4/1/2024")], incoming, "b3")
+    start(True).awaitTermination()
+    assert sorted(r.quantite for r in spark.read.parquet(sink).collect()) == [1, 4, 8, 10]
