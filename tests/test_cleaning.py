@@ -64,3 +64,12 @@ def test_rows_are_dealt_out_before_they_are_compared(spark):
     # The task that reads a file holds none of its rows: nothing is aggregated below the shuffle.
     plan = drop_duplicate_rows(rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
+def test_equal_rows_are_found_without_a_hash_table_of_all_rows(spark):
+    rows = [("é", 1, None), ("é", 1, None), ("e", 1, None), ("é", 1, dt.date(2024, 1, 1)), (None, None, None), (None, None, None)]
+    distinct = drop_duplicate_rows(spark.createDataFrame(rows, "k string, v long, day date"))
+    assert distinct.columns == ["k", "v", "day"]
+    assert sorted(map(str, distinct.collect())) == sorted(map(str, spark.createDataFrame(list(set(rows)), distinct.schema).collect()))
+    # A hash table holds a partition's distinct rows at several times their size; sorted rows stay packed.
+    assert "HashAggregate" not in distinct._jdf.queryExecution().executedPlan().toString()
